@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchback.operators import analytics as an
 from touchback.operators import league_tables as lt
+from touchback.operators import payouts as po
 from touchback.operators import transactions as tr
 from touchback.operators import weeks as wk
 from touchback.plans.league import LeagueTables
@@ -29,43 +30,43 @@ def _tables(spark: SparkSession, root: str, starter_rule: str = "exact") -> Leag
 
 
 # sources
-def leagues(spark: SparkSession, root: str) -> DataFrame:
+def read_leagues(spark: SparkSession, root: str) -> DataFrame:
     return _tables(spark, root).leagues
 
 
-def season_state(spark: SparkSession, root: str) -> DataFrame:
+def read_season_state(spark: SparkSession, root: str) -> DataFrame:
     return _tables(spark, root).state
 
 
-def members(spark: SparkSession, root: str) -> DataFrame:
+def read_members(spark: SparkSession, root: str) -> DataFrame:
     return _tables(spark, root).members
 
 
-def rosters(spark: SparkSession, root: str) -> DataFrame:
+def read_rosters(spark: SparkSession, root: str) -> DataFrame:
     return _tables(spark, root).rosters
 
 
-def lineups(spark: SparkSession, root: str) -> DataFrame:
+def read_lineups(spark: SparkSession, root: str) -> DataFrame:
     return _tables(spark, root).lineups
 
 
-def transactions(spark: SparkSession, root: str) -> DataFrame:
+def read_transactions(spark: SparkSession, root: str) -> DataFrame:
     return _tables(spark, root).raw_transactions
 
 
-def players(spark: SparkSession, root: str) -> DataFrame:
+def read_players(spark: SparkSession, root: str) -> DataFrame:
     return _tables(spark, root).players
 
 
-def final_placements(spark: SparkSession, root: str) -> DataFrame:
+def read_final_placements(spark: SparkSession, root: str) -> DataFrame:
     return rd.read_final_placements(Landed(spark, root).final_placements)
 
 
-def past_placements(spark: SparkSession, root: str) -> DataFrame:
+def read_past_placements(spark: SparkSession, root: str) -> DataFrame:
     return rd.read_past_placements(Landed(spark, root).past_placements)
 
 
-def prize_table(spark: SparkSession, root: str) -> DataFrame:
+def read_prize_table(spark: SparkSession, root: str) -> DataFrame:
     return rd.read_prize_table(Landed(spark, root).prize_rules)
 
 
@@ -169,3 +170,67 @@ def standings_from_results(spark: SparkSession, root: str) -> DataFrame:
     """Standings through the grouped team-score path, as a cross-check of the array path."""
     t = _tables(spark, root)
     return an.standings(an.game_outcomes(lt.matchups(lt.team_scores_from_results(t.results))))
+
+
+# payouts
+def _past(spark: SparkSession, root: str) -> DataFrame:
+    return rd.read_past_placements(Landed(spark, root).past_placements)
+
+
+def paid_placements(spark: SparkSession, root: str) -> DataFrame:
+    return po.paid_placements(_past(spark, root))
+
+
+def winnings(spark: SparkSession, root: str) -> DataFrame:
+    return po.winnings(po.paid_placements(_past(spark, root)))
+
+
+def buy_ins(spark: SparkSession, root: str) -> DataFrame:
+    return po.buy_ins(_tables(spark, root).users)
+
+
+def historical_profit(spark: SparkSession, root: str) -> DataFrame:
+    buy = po.buy_ins(_tables(spark, root).users)
+    return po.historical_profit(buy, po.winnings(po.paid_placements(_past(spark, root))))
+
+
+def prize_table(spark: SparkSession, root: str) -> DataFrame:
+    return po.prize_table(read_final_placements(spark, root), _tables(spark, root).leagues)
+
+
+def _placement_profit(spark: SparkSession, root: str) -> DataFrame:
+    return po.placement_profit(
+        read_prize_table(spark, root), po.paid_placements(_past(spark, root)),
+        po.buy_ins(_tables(spark, root).users),
+    )
+
+
+def placement_profit(spark: SparkSession, root: str) -> DataFrame:
+    return _placement_profit(spark, root)
+
+
+def consolation_winnings(spark: SparkSession, root: str) -> DataFrame:
+    return po.consolation_winnings(_past(spark, root))
+
+
+def consolation_profit(spark: SparkSession, root: str) -> DataFrame:
+    return po.consolation_profit(_placement_profit(spark, root), po.consolation_winnings(_past(spark, root)))
+
+
+def bonus_by_placement(spark: SparkSession, root: str) -> DataFrame:
+    wins = an.weekly_wins_by_league(an.weekly_high_scores(_tables(spark, root).matchups))
+    return po.bonus_by_placement(read_final_placements(spark, root), wins)
+
+
+def compare_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    past = _past(spark, root)
+    paid = po.paid_placements(past)
+    buy = po.buy_ins(t.users)
+    hist = po.historical_profit(buy, po.winnings(paid))
+    profits = po.placement_profit(read_prize_table(spark, root), paid, buy)
+    wins = an.weekly_wins(an.weekly_high_scores(t.matchups))
+    return po.compare_scenarios(
+        hist, profits, po.weekly_bonus_profit(profits, wins),
+        po.consolation_profit(profits, po.consolation_winnings(past)),
+    )
