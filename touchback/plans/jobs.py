@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchback.operators import analytics as an
 from touchback.operators import league_tables as lt
 from touchback.operators import payouts as po
+from touchback.operators import schedules as sc
 from touchback.operators import transactions as tr
 from touchback.operators import weeks as wk
 from touchback.plans.league import LeagueTables
@@ -234,3 +235,47 @@ def compare_scenarios(spark: SparkSession, root: str) -> DataFrame:
         hist, profits, po.weekly_bonus_profit(profits, wins),
         po.consolation_profit(profits, po.consolation_winnings(past)),
     )
+
+
+# schedules
+def canonical_schedule(spark: SparkSession, root: str) -> DataFrame:
+    return sc.canonical_schedule(Landed(spark, root).schedule_teams)
+
+
+def round_robin(spark: SparkSession, root: str) -> DataFrame:
+    return sc.round_robin(Landed(spark, root).schedule_teams)
+
+
+def season_schedule(spark: SparkSession, root: str) -> DataFrame:
+    return sc.season_schedule(Landed(spark, root).schedule_teams)
+
+
+def schedule_long(spark: SparkSession, root: str) -> DataFrame:
+    return sc.schedule_long(canonical_schedule(spark, root))
+
+
+def schedule_grid(spark: SparkSession, root: str) -> DataFrame:
+    return sc.schedule_grid(schedule_long(spark, root))
+
+
+def rematches(spark: SparkSession, root: str) -> DataFrame:
+    return sc.rematches(_tables(spark, root).matchups)
+
+
+def check_rematch_gap(spark: SparkSession, root: str) -> DataFrame:
+    return sc.check_rematch_gap(_tables(spark, root).matchups)
+
+
+def first_meetings(spark: SparkSession, root: str) -> DataFrame:
+    land = Landed(spark, root)
+    return sc.first_meetings(land.schedule_rules, canonical_schedule(spark, root))
+
+
+def check_marquee(spark: SparkSession, root: str) -> DataFrame:
+    land = Landed(spark, root)
+    return sc.check_marquee(land.schedule_teams, first_meetings(spark, root))
+
+
+def check_pinned(spark: SparkSession, root: str) -> DataFrame:
+    land = Landed(spark, root)
+    return sc.check_pinned(land.schedule_teams, land.schedule_rules, canonical_schedule(spark, root))
