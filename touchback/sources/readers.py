@@ -34,13 +34,18 @@ def latest_fetch(df: DataFrame, fetch_group: Sequence[str], row_key: Sequence[st
 
 
 def latest_version(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The row with the greatest fetch time per ``key``.
+    """The row with the greatest fetch time per ``key``."""
+    return latest_version_by(df, key, FETCHED)
+
+
+def latest_version_by(df: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """The row with the greatest ``version`` per ``key``.
 
     For keys with few versions each (a transaction id, a league id) a
     ``row_number`` filter is cheapest: Spark applies a partial group limit
     before the shuffle, so at most one row per key and task moves.
     """
-    w = Window.partitionBy(*key).orderBy(F.col(FETCHED).desc())
+    w = Window.partitionBy(*key).orderBy(F.col(version).desc())
     return df.withColumn("_version", F.row_number().over(w)).where("_version = 1").drop("_version")
 
 
