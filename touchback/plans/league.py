@@ -20,9 +20,11 @@ from touchback.sources.landed import Landed
 class LeagueTables:
     """Current payloads and the tables built from them, for every league at once."""
 
-    def __init__(self, landed: Landed, starter_rule: str = "exact"):
+    def __init__(self, landed: Landed, starter_rule: str = "exact", lineups: DataFrame | None = None):
+        """``lineups`` replaces the landed lineups payload (for instance arrivals of a stream)."""
         self.landed = landed
         self.starter_rule = starter_rule
+        self._lineups = lineups
 
     @classmethod
     def at(cls, spark, root: str, starter_rule: str = "exact") -> "LeagueTables":
@@ -47,7 +49,8 @@ class LeagueTables:
 
     @cached_property
     def lineups(self) -> DataFrame:
-        return rd.read_lineups(self.landed.lineups)
+        raw = self._lineups if self._lineups is not None else self.landed.lineups
+        return rd.read_lineups(raw)
 
     @cached_property
     def raw_transactions(self) -> DataFrame:

@@ -45,7 +45,10 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{_check(table)}")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.qualified(table))
+        """The table as it stands now, even if another session (a stream's) wrote it."""
+        name = self.qualified(table)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def query(self, sql: str, args: Mapping[str, object] | None = None) -> DataFrame:
         """Run SQL text with named parameters (``:name``); tables resolve in this database."""
@@ -56,9 +59,12 @@ class Warehouse:
         finally:
             self.spark.catalog.setCurrentDatabase(current)
 
-    def append(self, table: str, batch: DataFrame) -> None:
+    def append(self, table: str, batch: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
         """Append a batch, creating the table on first use; earlier rows stay."""
-        batch.write.mode("append").saveAsTable(self.qualified(table))
+        writer = batch.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(self.qualified(table))
 
     def replace(self, table: str, batch: DataFrame) -> None:
         """Replace the table's contents (and schema) with the batch."""
@@ -79,9 +85,21 @@ class Warehouse:
         if not self.exists(table):
             batch.write.partitionBy(key).saveAsTable(name)
             return
+        batch = batch.persist()
+        try:
+            self._overwrite_partitions(name, table, batch, scope, key)
+        finally:
+            batch.unpersist()
+
+    def _overwrite_partitions(self, name: str, table: str, batch: DataFrame, scope: DataFrame, key: str) -> None:
         columns = self.read(table).columns
-        (batch.select(*columns).write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(name, overwrite=True))
+        mode_key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(mode_key)
+        self.spark.conf.set(mode_key, "dynamic")
+        try:
+            batch.select(*columns).write.insertInto(name, overwrite=True)
+        finally:
+            self.spark.conf.set(mode_key, previous)
         stored = self.spark.sql(f"SHOW PARTITIONS {name}").select(
             F.regexp_extract("partition", rf"^{key}=(.*)$", 1).alias("part")
         )
