@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from touchback.operators.schedules import DEFAULT_SEED, RAPID_RATE, SEASON_WEEKS, league_teams
 
 ORDERS_PER_PAIRING = 30
-SEARCH_CHUNKS = 32
-PAIRINGS_PER_CHUNK = 200
+SEARCH_CHUNKS = 8
+PAIRINGS_PER_CHUNK = 500
 RATE_CHUNKS = 8
 BATCH_PAIRINGS = 200
 
@@ -238,7 +238,11 @@ def _search_input(schedule_teams: DataFrame, schedule_rules: DataFrame, chunks:
         .join(teams.select("league_id").distinct(), on="league_id", how="left_semi")
         .select("league_id", F.col("rule").alias("kind"), "team_a", "team_b", "week")
     )
-    return items.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    spread = items.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    # The input is tiny but each group is CPU-heavy: an explicit partition count
+    # keeps adaptive execution from coalescing all groups into one task.
+    cores = spread.sparkSession.sparkContext.defaultParallelism
+    return spread.repartition(max(cores, 1) * 2, "league_id", "chunk")
 
 
 def search_chunks(schedule_teams: DataFrame, schedule_rules: DataFrame, seed: int = DEFAULT_SEED,

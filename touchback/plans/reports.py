@@ -14,7 +14,6 @@ from touchback.operators import payouts as po
 from touchback.operators import schedule_search as ss
 from touchback.operators import schedules as sc
 from touchback.plans.league import LeagueTables
-from touchback.session import checkpoint_root
 from touchback.sources import readers as rd
 from touchback.sources.landed import Landed
 from touchback.sources.warehouse import Warehouse
@@ -96,13 +95,13 @@ def schedule_pass_rate(spark: SparkSession, root: str) -> DataFrame:
 def schedule_maker(spark: SparkSession, root: str) -> DataFrame:
     """Search a schedule for every request; write grids, rejection counts and the unmet requests.
 
-    The search runs once: its chunk summaries are checkpointed to the shared
-    checkpoint folder and every written table derives from them.
+    The search runs once: its chunk summaries are written as a table, which
+    cuts the lineage, and every other written table derives from it.
     """
-    checkpoint_root(spark)
     land = Landed(spark, root)
-    chunks = ss.search_chunks(land.schedule_teams, land.schedule_rules).checkpoint()
     warehouse = Warehouse.fresh(spark)
+    warehouse.replace("schedule_search", ss.search_chunks(land.schedule_teams, land.schedule_rules))
+    chunks = warehouse.read("schedule_search")
     kept = ss.select_schedule(chunks)
     slotted = kept.withColumn(
         "slot", F.row_number().over(Window.partitionBy("league_id", "week").orderBy("team_a"))

@@ -82,6 +82,8 @@ class Warehouse:
         untouched.  The batch must not read the table it replaces.
         """
         name = self.qualified(table)
+        # one task per league writes its partition, so each league gets one file, not one per task
+        batch = batch.repartition(key)
         if not self.exists(table):
             batch.write.partitionBy(key).saveAsTable(name)
             return
