@@ -109,15 +109,16 @@ def team_scores_from_results(results: DataFrame) -> DataFrame:
 def matchups(scores: DataFrame) -> DataFrame:
     """Each team against each other team of its matchup, in both directions.
 
-    A self-join on (league, week, matchup) with a roster inequality; both sides
-    are the same plan, so Spark shuffles it once and reuses the exchange.
+    A self-join on (league, week, matchup) with a roster inequality.  Both
+    sides read the same columns, so their plans are identical and Spark
+    computes and shuffles the team scores once, reusing the exchange.
     """
     keys = ["league_id", "week", "matchup_id"]
     r, c = scores.alias("r"), scores.alias("c")
     cond = [F.col(f"r.{k}") == F.col(f"c.{k}") for k in keys] + [F.col("r.roster_id") != F.col("c.roster_id")]
     return r.join(c, on=cond, how="inner").select(
         F.col("r.league_id").alias("league_id"),
-        F.col("r.season").alias("season"),
+        F.coalesce(F.col("r.season"), F.col("c.season")).alias("season"),
         F.col("r.week").alias("week"),
         F.col("r.matchup_id").alias("matchup_id"),
         F.col("r.roster_id").alias("roster_id_root"),

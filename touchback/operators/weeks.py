@@ -14,12 +14,12 @@ def completed_weeks(leagues: DataFrame, state: DataFrame) -> DataFrame:
 
     The cut-off is the playoff start week for a season before the current one,
     otherwise the current week; weeks 1 to cut-off minus 1 are complete.  The
-    current state is a one-row table, read through scalar subqueries so no
-    join is planned for it.
+    current state is a one-row table, read through one scalar subquery, so no
+    join (and no cross join) is planned for it.
     """
-    state_season = state.select("season").scalar()
-    state_week = state.select("week").scalar()
-    cutoff = F.when(F.col("season") < state_season, F.col("playoff_week_start")).otherwise(state_week)
+    clock = state.select(F.struct("season", "week")).scalar()
+    cutoff = F.when(F.col("season") < clock.getField("season"), F.col("playoff_week_start")).otherwise(
+        clock.getField("week"))
     return (
         leagues.select("league_id", "season", cutoff.alias("cutoff"))
         .where(F.col("season").isNotNull() & (F.col("cutoff") > 1))
