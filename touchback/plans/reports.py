@@ -36,8 +36,12 @@ def trade_report(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.read("trade_report").orderBy("transaction_id", "week", "player_id", "username")
 
 
-def scenario_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The comparison of prize rules, its histogram and the bonus by final place."""
+def scenario_tables(spark: SparkSession, root: str, highs: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The comparison of prize rules and the bonus by final place.
+
+    ``highs`` may pass already computed weekly high scores, so a report that
+    writes both tables builds the matchups only once.
+    """
     t = LeagueTables.at(spark, root)
     land = t.landed
     past = rd.read_past_placements(land.past_placements)
@@ -47,7 +51,8 @@ def scenario_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     buy = po.buy_ins(t.users)
     hist = po.historical_profit(buy, po.winnings(paid))
     profits = po.placement_profit(prizes, paid, buy)
-    highs = an.weekly_high_scores(t.matchups)
+    if highs is None:
+        highs = an.weekly_high_scores(t.matchups)
     comparison = po.compare_scenarios(
         hist, profits, po.weekly_bonus_profit(profits, an.weekly_wins(highs)),
         po.consolation_profit(profits, po.consolation_winnings(past)),
@@ -61,7 +66,8 @@ def scenario_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def prize_scenario_report(spark: SparkSession, root: str) -> DataFrame:
     """Compare historical profit with three prize rules; write comparison, histogram and bonus tables."""
     warehouse = Warehouse.fresh(spark)
-    built = scenario_tables(spark, root)
+    warehouse.replace("weekly_high_scores", an.weekly_high_scores(LeagueTables.at(spark, root).matchups))
+    built = scenario_tables(spark, root, highs=warehouse.read("weekly_high_scores"))
     warehouse.replace("compare_scenarios", built["compare_scenarios"])
     comparison = warehouse.read("compare_scenarios")
     warehouse.replace("profit_histogram", po.profit_histogram(comparison))
