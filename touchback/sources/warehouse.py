@@ -74,26 +74,29 @@ class Warehouse:
         """Drop a table by name; dropping a missing table is a no-op."""
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": f"{self.database}.{_check(table)}"})
 
-    def replace_partitions(self, table: str, batch: DataFrame, scope: DataFrame, key: str = "league_id") -> None:
-        """Replace the partitions of every ``key`` value in ``scope`` with the batch's rows.
+    def replace_partitions(self, table: str, batch: DataFrame, scope: DataFrame,
+                           keys: str | tuple[str, ...] = "league_id") -> None:
+        """Replace the partitions of every ``keys`` value in ``scope`` with the batch's rows.
 
         Values of the scope with no rows in the batch lose their old rows too,
         so a reload never leaves stale data behind.  Other partitions are
         untouched.  The batch must not read the table it replaces.
         """
+        keys = (keys,) if isinstance(keys, str) else tuple(keys)
         name = self.qualified(table)
-        # one task per league writes its partition, so each league gets one file, not one per task
-        batch = batch.repartition(key)
+        # one task writes each partition, so a partition gets one file, not one per task
+        batch = batch.repartition(*keys)
         if not self.exists(table):
-            batch.write.partitionBy(key).saveAsTable(name)
+            batch.write.partitionBy(*keys).saveAsTable(name)
             return
         batch = batch.persist()
         try:
-            self._overwrite_partitions(name, table, batch, scope, key)
+            self._overwrite_partitions(name, table, batch, scope, keys)
         finally:
             batch.unpersist()
 
-    def _overwrite_partitions(self, name: str, table: str, batch: DataFrame, scope: DataFrame, key: str) -> None:
+    def _overwrite_partitions(self, name: str, table: str, batch: DataFrame, scope: DataFrame,
+                              keys: tuple[str, ...]) -> None:
         columns = self.read(table).columns
         mode_key = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(mode_key)
@@ -102,23 +105,29 @@ class Warehouse:
             batch.select(*columns).write.insertInto(name, overwrite=True)
         finally:
             self.spark.conf.set(mode_key, previous)
-        stored = self.spark.sql(f"SHOW PARTITIONS {name}").select(
-            F.regexp_extract("partition", rf"^{key}=(.*)$", 1).alias("part")
-        )
+        # partition specs read like "league_id=a/week=3", with path escaping
+        stored = self.spark.sql(f"SHOW PARTITIONS {name}").select(*[
+            F.coalesce(F.try_url_decode(F.regexp_extract("partition", rf"(^|/){k}=([^/]*)", 2)),
+                       F.regexp_extract("partition", rf"(^|/){k}=([^/]*)", 2)).alias(k)
+            for k in keys
+        ])
+        as_text = [F.col(k).cast("string").alias(k) for k in keys]
         emptied = (
-            scope.select(F.col(key).alias("value")).distinct()
-            .join(batch.select(F.col(key).alias("value")).distinct(), on="value", how="left_anti")
-            .join(stored, (F.col("value") == F.col("part"))
-                  | (F.col("value") == F.try_url_decode(F.col("part"))), "left_semi")
+            scope.select(*as_text).distinct()
+            .join(batch.select(*as_text).distinct(), on=list(keys), how="left_anti")
+            .join(stored, on=list(keys), how="left_semi")
         )
-        self._drop_partitions(name, key, [r.value for r in emptied.collect()])
+        self._drop_partitions(name, keys, [tuple(r) for r in emptied.collect()])
 
-    def _drop_partitions(self, name: str, key: str, values: Iterable[str]) -> None:
+    def _drop_partitions(self, name: str, keys: tuple[str, ...], values: Iterable[tuple]) -> None:
         values = list(values)
+
+        def spec(row):
+            parts = ", ".join(f"{k} = '{str(v).replace(chr(39), chr(39) * 2)}'" for k, v in zip(keys, row))
+            return f"PARTITION ({parts})"
+
         for start in range(0, len(values), 500):
-            specs = ", ".join(f"PARTITION ({key} = '{v.replace(chr(39), chr(39) * 2)}')"
-                              for v in values[start:start + 500])
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(spec(r) for r in values[start:start + 500])}")
 
     def upsert_latest(self, table: str, batch: DataFrame, key: str, version: str = "fetched_at") -> DataFrame:
         """Merge a batch into a keyed table: per key the row with the greatest ``version`` wins.
