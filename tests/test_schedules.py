@@ -79,8 +79,8 @@ def _league_frame(teams, marquee=(), pins=()):
     return pd.DataFrame(rows)
 
 
-def _slow_verdict(rules, games, position):
-    """Straightforward per-candidate check used as the reference for the vectorised judge."""
+def _slow_outcome(rules, games, position):
+    """Straightforward per-candidate check used as the reference for the vectorised evaluation."""
     meetings = defaultdict(list)
     for w in range(rules.weeks):
         for a, b in games[w]:
@@ -109,15 +109,15 @@ def _slow_verdict(rules, games, position):
 
 
 @pytest.mark.parametrize("n", [7, 8, 12, 15])
-def test_vectorised_judge_matches_brute_force(n):
+def test_vectorised_evaluation_matches_brute_force(n):
     teams = [f"t{i:02d}" for i in range(n)]
     frame = _league_frame(teams, marquee=[("t00", "t01"), ("t03", "t02")], pins=[("t04", "t05", 4)])
     rules = ss.LeagueRules(frame, 14, 3, (1, 14))
     games, position = rules.draw(np.random.default_rng(n), 40, 30)
-    verdict = rules.judge(games, position)
+    outcome = rules.evaluate(games, position)
     for p in range(40):
         for o in range(30):
-            assert verdict[p, o] == _slow_verdict(rules, games[p], position[p, o])
+            assert outcome[p, o] == _slow_outcome(rules, games[p], position[p, o])
 
 
 def test_missing_team_can_never_pass():

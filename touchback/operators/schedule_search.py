@@ -101,7 +101,7 @@ class LeagueRules:
         position = np.argsort(order, axis=-1) + 1
         return games, position
 
-    def judge(self, games: np.ndarray, position: np.ndarray) -> np.ndarray:
+    def evaluate(self, games: np.ndarray, position: np.ndarray) -> np.ndarray:
         """First rule failed (or PASS) per candidate, shape (P, O)."""
         n, weeks = self.n, self.weeks
         low = games.min(axis=-1)
@@ -175,16 +175,16 @@ def _search_chunk(pdf: pd.DataFrame, seed: int, pairings: int, orders: int, week
         while done < pairings:
             batch = min(BATCH_PAIRINGS, pairings - done)
             games, position = rules.draw(rng, batch, orders)
-            verdict = rules.judge(games, position).reshape(-1)
+            outcome = rules.evaluate(games, position).reshape(-1)
             if first_pass is None:
-                hits = np.flatnonzero(verdict == PASS)
+                hits = np.flatnonzero(outcome == PASS)
                 if hits.size:
                     idx = int(hits[0])
-                    before = counts[:3] + np.bincount(verdict[:idx], minlength=4)[:3]
+                    before = counts[:3] + np.bincount(outcome[:idx], minlength=4)[:3]
                     first_pass = done * orders + idx
                     p, o = divmod(idx, orders)
                     kept = rules.games_rows(games[p], position[p, o])
-            counts += np.bincount(verdict, minlength=4)
+            counts += np.bincount(outcome, minlength=4)
             done += batch
     else:
         counts[MARQUEE] = 0
@@ -217,9 +217,9 @@ def _rate_chunk(pdf: pd.DataFrame, seed: int, chunks: int, orders: int, weeks: i
         rng = _generator(seed + 7919, league_id, chunk)
         while True:
             games, position = rules.draw(rng, BATCH_PAIRINGS, orders)
-            verdict = rules.judge(games, position)
-            drawn += verdict.size
-            passed += int((verdict == PASS).sum())
+            outcome = rules.evaluate(games, position)
+            drawn += outcome.size
+            passed += int((outcome == PASS).sum())
             total_needed = _required(passed / drawn, drawn * chunks, z)
             if drawn * chunks >= max_candidates:
                 break
@@ -304,7 +304,7 @@ def schedule_pass_rate(schedule_teams: DataFrame, schedule_rules: DataFrame, see
 
     Each chunk keeps drawing until the league's combined sample is large
     enough for the estimate to be within max(5% of p, 0.0005) at ``z``
-    standard errors, judged from its own running estimate.  Leagues whose
+    standard errors, based on its own running estimate.  Leagues whose
     rules name a team outside the league can never pass and report 0.
     """
     banned = banned or (1, weeks)
