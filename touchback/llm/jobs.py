@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from touchback.llm import decontamination, mixing, toxicity
 from touchback.llm import near_duplicates as near
 
 
@@ -14,3 +16,24 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are near copies of each other at three words and 85 %."""
     return near.near_duplicates(_table(spark, root, "documents"), words=3, percent=85)
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, judged by labelled ones; a third of the ids is held out of the fit."""
+    documents = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit(documents, _table(spark, root, "labels").where(~held_out))
+    return toxicity.toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a weighted mixture of the sources takes."""
+    return mixing.words_taken(_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document that lie in benchmark passages, and the items they come from."""
+    found = decontamination.contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
