@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchback.llm import decontamination, mixing, toxicity
+from touchback.llm import decontamination, language, mixing, repeats, secrets, toxicity, url_filter, vector_search
 from touchback.llm import near_duplicates as near
 
 
@@ -37,3 +37,45 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document; a quarter of the ids is held out of the dictionaries."""
+    documents = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language.identified(documents, language.dictionaries(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts of the known forms and all positions."""
+    found = secrets.secrets(_table(spark, root, "documents"))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+    counts = (F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS)
+    return found.select("doc_id", *counts, F.sha2(places(known), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What each document loses when strings of 200 bytes that repeat anywhere are removed."""
+    found = repeats.repeated_spans(_table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector id by integer inner product."""
+    weights = vector_search.integer_weights(_table(spark, root, "embeddings"))
+    return vector_search.nearest(weights.where("vec_id % 20 = 0"), weights)
+
+
+#: Rules for known hosts; the longest that fits decides.
+URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages to allow or block by their URLs."""
+    return url_filter.judged(_table(spark, root, "pages"), URL_RULES, url_filter.train(url_filter.sample_labels()))

@@ -106,8 +106,18 @@ def mixed_pieces(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), sha
     the block), ``words`` and, if asked for, ``text``.  A piece drawn twice is there
     twice; texts that are null or blank have none.
     """
+    sized = _sized(documents, with_text)
+    return _mixed(sized if with_text else stored(sized, "sizes"), weights, share, most, block, seed, with_text)
+
+
+def _sized(documents: DataFrame, with_text: bool = False) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    sized = documents.select("doc_id", "source", size.alias("size"), *(["text"] if with_text else [])).where("size > 0")
+    return documents.select("doc_id", "source", size.alias("size"), *(["text"] if with_text else []))
+
+
+def _mixed(sized: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: int = 2,
+           block: int = BLOCK_WORDS, seed: int = SEED, with_text: bool = False) -> tuple[DataFrame, DataFrame]:
+    sized = sized.where("size > 0")
     lane = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(LANES))
     lanes = stored(sized.groupBy("source", lane.alias("lane")).agg(F.sum("size").alias("size")), "lanes")
     targets = stored(_targets(lanes, weights, share, most, block, seed), "targets")
@@ -172,9 +182,9 @@ def words_taken(documents: DataFrame, **options) -> DataFrame:
     ``doc_id``, ``size`` (its words), ``source_size`` and ``target`` (of its source) and
     ``taken``.  One row per document; rows that repeat a doc_id in one source count as one.
     """
-    targets, pieces = mixed_pieces(documents, **options)
-    size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    rows = documents.groupBy("doc_id", "source").agg(F.sum(size).alias("size")).alias("d")
+    sized = stored(_sized(documents), "sizes")
+    targets, pieces = _mixed(sized, **options)
+    rows = sized.groupBy("doc_id", "source").agg(F.sum("size").alias("size")).alias("d")
     taken = pieces.groupBy("doc_id", "source").agg(F.sum("words").alias("taken")).alias("p")
     same = F.col("d.source").eqNullSafe(F.col("t.source"))
     rows = rows.join(targets.alias("t"), same, "left").select("d.*", "source_size", "target").alias("d")
