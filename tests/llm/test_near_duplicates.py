@@ -56,4 +56,4 @@ def test_empty_table(documents):
 def test_components_of_a_long_chain(spark):
     links = [(i + 1, i) for i in range(1, 40)] + [(90, 80), (90, 80), (100, 80)]
     found = components(spark.createDataFrame(links, "high long, low long"))
-    assert {r.node: r.component for r in found.collect() if r.node != r.component} == {**{i: 1 for i in range(2, 41)}, 90: 80, 100: 80}
+    assert sorted(map(tuple, found.collect())) == [*((i, 1) for i in range(1, 41)), (80, 80), (90, 80), (100, 80)]

@@ -33,5 +33,6 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         now = links.agg(F.count("*"), F.sum(F.col("low").cast("decimal(38,0)")), F.sum(F.xxhash64("high", "low") % 2**40)).first()
         if now == seen or not now[0]:
-            return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+            roots = links.select(F.col("low").alias("high"), "low").distinct()
+            return links.unionByName(roots).toDF("node", "component")
         links, seen = stored(_small_stars(_large_stars(links)), "links"), now

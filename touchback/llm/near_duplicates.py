@@ -7,10 +7,12 @@ a band key are candidates, their similarity is estimated from the packed bits
 (corrected for chance agreement), and what may reach the threshold is settled
 on the full shingle sets.
 
-Large groups never form all their pairs.  Equal shingle sets are one class
-from the start; each band key first links its members to its smallest one;
-only members of one key that are still in different components are compared
-with each other afterwards, so no link that would join two components is lost.
+Large groups never form all their pairs.  Equal shingle sets are one class from
+the start, and each band key only links its members to its smallest one.  Members
+of a cluster of roughly similar documents that these links leave apart are then
+compared in blocks, which return no more links than join them.  Candidates in
+different clusters are few and are compared one by one.  So no link that would
+join two components is lost.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchback.llm import texts
@@ -31,6 +33,10 @@ PERMUTATIONS = BANDS * ROWS
 LOW_BITS = 2
 #: Standard errors by which an estimate may fall short before a pair is given up.
 SLACK = 5
+#: Estimated similarity that puts a document into the cluster of a band key's smallest one.
+LOOSE = 0.55
+#: Documents of a cluster that are compared with as many others in one task.
+BLOCK = 256
 _RANDOM = np.random.default_rng(20240607)
 _MULTIPLIERS = (_RANDOM.integers(0, 1 << 31, (PERMUTATIONS, 1), np.uint32) << np.uint32(1)) | np.uint32(1)
 _MASKS = _RANDOM.integers(0, 1 << 32, (PERMUTATIONS, 1), np.uint32)
@@ -72,6 +78,49 @@ def _profiles(size: int):
     return run
 
 
+def _shingle_set(text: str | None, size: int) -> np.ndarray:
+    data = np.frombuffer((text or "").encode(), np.uint8)
+    words, _ = texts.word_hashes(data, np.array([0, len(data)]), texts.BLANKS)
+    return np.unique(texts.shingles(words, size))
+
+
+def _joining(sets: list[np.ndarray], groups: list[int], percent: int) -> list[tuple[int, int]]:
+    """Links between ``groups`` of sets, no more than it takes to join them."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.where(count > 1, np.cumsum(count > 1) - 1, -1)[column]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(column[-1]) + 1, 4096):
+        part = slice(*np.searchsorted(column, [low, low + 4096]))
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owner[part], column[part] - low] = 1
+        shared += held @ held.T
+    sizes = np.array([len(s) for s in sets])
+    linked = np.triu(100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared), 1)
+    root, links = {g: g for g in groups}, []
+    for a, b in zip(*np.nonzero(linked & (np.array(groups)[:, None] != np.array(groups)[None, :])), strict=True):
+        ends = []
+        for group in (groups[a], groups[b]):
+            while root[group] != group:
+                root[group] = group = root[root[group]]
+            ends.append(group)
+        if ends[0] != ends[1]:
+            root[ends[0]] = ends[1]
+            links.append((int(a), int(b)))
+    return links
+
+
+def _block_links(size: int, percent: int):
+    def run(block: pa.Table) -> pa.Table:
+        ids = block["doc_id"].to_pylist()
+        links = _joining([_shingle_set(t.as_py(), size) for t in block["text"]], block["component"].to_pylist(), percent)
+        ends = [sorted((ids[a], ids[b])) for a, b in links]
+        return pa.table({"high": pa.array([e[1] for e in ends], pa.int64()), "low": pa.array([e[0] for e in ends], pa.int64())})
+    return run
+
+
 def _confirmed(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,9 +131,7 @@ def _confirmed(size: int, percent: int):
                     if text not in sets:
                         if len(sets) > 16:
                             sets.clear()
-                        data = np.frombuffer((text or "").encode(), np.uint8)
-                        words, _ = texts.word_hashes(data, np.array([0, len(data)]), texts.BLANKS)
-                        sets[text] = np.unique(texts.shingles(words, size))
+                        sets[text] = _shingle_set(text, size)
                     pair.append(sets[text])
                 shared = len(np.intersect1d(*pair, assume_unique=True))
                 if 100 * shared >= percent * (len(pair[0]) + len(pair[1]) - shared):
@@ -93,18 +140,22 @@ def _confirmed(size: int, percent: int):
     return run
 
 
-def _promising(percent: int) -> Column:
-    """Whether sizes and packed signatures of ``a`` and ``b`` leave the threshold in reach."""
-    share, chance = percent / 100, 0.5 ** LOW_BITS
-    planes = len(_SIGNATURE) // LOW_BITS
+def _similarity() -> Column:
+    """Estimated similarity of ``a`` and ``b``, corrected for low bits that agree by chance."""
+    chance, planes = 0.5 ** LOW_BITS, len(_SIGNATURE) // LOW_BITS
     differ = sum(
         (F.bit_count(_any([F.col(f"a.{_SIGNATURE[p * planes + k]}").bitwiseXOR(F.col(f"b.{_SIGNATURE[p * planes + k]}"))
                            for p in range(LOW_BITS)])) for k in range(planes)), F.lit(0))
-    similar = (1 - differ / PERMUTATIONS - chance) / (1 - chance)
+    return (1 - differ / PERMUTATIONS - chance) / (1 - chance)
+
+
+def _promising(percent: int) -> Column:
+    """Whether sizes and packed signatures of ``a`` and ``b`` leave the threshold in reach."""
+    share, chance = percent / 100, 0.5 ** LOW_BITS
     agree = chance + (1 - chance) * share
     error = (agree * (1 - agree) / PERMUTATIONS) ** 0.5 / (1 - chance)
     sizes = F.least("a.n_shingles", "b.n_shingles") * 100 >= F.greatest("a.n_shingles", "b.n_shingles") * percent
-    return sizes & (similar >= share - SLACK * error)
+    return sizes & (_similarity() >= share - SLACK * error)
 
 
 def _any(columns: list[Column]) -> Column:
@@ -135,32 +186,51 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     nodes = firsts.select("doc_id", "n_shingles", *_SIGNATURE)
     members = firsts.select("doc_id", F.explode("bands").alias("band"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "candidates")
-        ids = pairs.select(F.explode(F.array("high", "low")).alias("doc_id")).distinct()
-        chosen = source.join(ids, "doc_id", "left_semi")
-        full = (pairs.join(chosen.select(F.col("doc_id").alias("low"), F.col("text").alias("low_text")), "low")
-                .join(chosen.select(F.col("doc_id").alias("high"), F.col("text").alias("high_text")), "high"))
-        return stored(full.select("high", "low", "high_text", "low_text")
-                      .mapInArrow(_confirmed(words, percent), "high long, low long"), "confirmed")
-
+    # Every member of a band key with its smallest one: near enough for a link, or at least for a cluster.
     leaders = members.groupBy("band").agg(F.min("doc_id").alias("low"), F.count("*").alias("n")).where("n > 1")
     stars = (members.join(leaders, "band").where("doc_id > low").select(F.col("doc_id").alias("high"), "low").distinct()
              .join(nodes.alias("a"), F.col("high") == F.col("a.doc_id")).join(nodes.alias("b"), F.col("low") == F.col("b.doc_id"))
-             .where(_promising(percent)).select("high", "low"))
-    links = confirmed(stars)
+             .where(_similarity() >= min(LOOSE, percent / 100 - 0.25)).select("high", "low", _promising(percent).alias("promising")))
+    stars = stored(stars, "stars")
+    clusters = components(stars).withColumnRenamed("component", "cluster")
+
+    def with_texts(ids: DataFrame) -> DataFrame:
+        """The texts of ``ids``, by the same exchange of all texts at every size."""
+        return source.join(ids.distinct().hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+    def confirmed(pairs: DataFrame, known: DataFrame) -> DataFrame:
+        full = (pairs.join(known.select(F.col("doc_id").alias("low"), F.col("text").alias("low_text")), "low")
+                .join(known.select(F.col("doc_id").alias("high"), F.col("text").alias("high_text")), "high"))
+        return full.select("high", "low", "high_text", "low_text").mapInArrow(_confirmed(words, percent), "high long, low long")
+
+    known = stored(with_texts(clusters.select(F.col("node").alias("doc_id"))), "texts")
+    links = stored(confirmed(stars.where("promising"), known), "links")
     joined = components(links)
 
-    placed = (members.join(joined, members.doc_id == joined.node, "left")
-              .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    open_members = stored(placed.join(split.select("band"), "band", "left_semi").join(nodes, "doc_id"), "open")
-    a, b = open_members.alias("a"), open_members.alias("b")
-    rest = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") != F.col("b.component"))
-                   & (F.col("a.doc_id") > F.col("b.doc_id")) & _promising(percent))
-            .select(F.col("a.doc_id").alias("high"), F.col("b.doc_id").alias("low")).distinct())
-    late = confirmed(rest)
-    joined = components(links.unionByName(late))
+    # Clusters that the links leave in several components, cut into blocks; a pair of blocks inside one component is done.
+    placed = clusters.join(joined, "node", "left").select("cluster", F.col("node").alias("doc_id"), F.coalesce("component", "node").alias("component"))
+    split = placed.groupBy("cluster").agg((F.min("component") < F.max("component")).alias("split")).where("split").select("cluster")
+    order = Window.partitionBy("cluster").orderBy("component", "doc_id")
+    placed = stored(placed.join(split, "cluster").withColumn("block", F.floor((F.row_number().over(order) - 1) / BLOCK)), "blocks")
+    blocks = placed.groupBy("cluster", "block").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    other = blocks.select("cluster", F.col("block").alias("other"), F.col("least").alias("other_least"), F.col("most").alias("other_most"))
+    pairs = (blocks.join(other, "cluster").where("block <= other and least(least, other_least) < greatest(most, other_most)")
+             .select("cluster", F.explode(F.array_distinct(F.array("block", "other"))).alias("block"), F.struct("block", "other").alias("pair")))
+    late = (placed.join(pairs, ["cluster", "block"]).join(known, "doc_id").select("cluster", "pair", "doc_id", "component", "text")
+            .groupBy("cluster", "pair").applyInArrow(_block_links(words, percent), "high long, low long"))
+
+    # Candidates that share a band key but no cluster.
+    apart = members.join(clusters, members.doc_id == clusters.node, "left").select("band", "doc_id", F.coalesce("cluster", "doc_id").alias("cluster"))
+    mixed = apart.groupBy("band").agg((F.min("cluster") < F.max("cluster")).alias("mixed")).where("mixed").select("band")
+    apart = stored(apart.join(mixed, "band", "left_semi").join(nodes, "doc_id"), "apart")
+    a, b = apart.alias("a"), apart.alias("b")
+    rest = stored(a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.cluster") != F.col("b.cluster"))
+                         & (F.col("a.doc_id") > F.col("b.doc_id")) & _promising(percent))
+                  .select(F.col("a.doc_id").alias("high"), F.col("b.doc_id").alias("low")).distinct(), "rest")
+    links = links.unionByName(late)
+    if not rest.isEmpty():
+        links = links.unionByName(confirmed(rest, with_texts(rest.select(F.explode(F.array("high", "low")).alias("doc_id")))))
+    joined = components(links)
 
     found = (firsts.select(*sets, F.col("doc_id").alias("node"))
              .join(joined, "node", "left").select(*sets, F.coalesce("component", "node").alias("component_id")))
