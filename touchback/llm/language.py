@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 #: A dictionary holds the beginnings of so many texts, of so many characters each.
 SAMPLE_TEXTS, SAMPLE_CHARS = 96, 1000
 BLOCK_BYTES = 2048
+#: Lower levels overlook too many short matches in the dictionary.
+LEVEL = 9
 LEAST_MARGIN = 0.01
 UNKNOWN = "und"
 
@@ -40,8 +42,8 @@ def _identified(held: Broadcast):
         coders = {}
         for lang, content in held.value.items():
             shared = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            shared.precompute_compress(level=3)
-            coders[lang] = zstandard.ZstdCompressor(dict_data=shared, write_checksum=False, write_content_size=False, write_dict_id=False)
+            shared.precompute_compress(level=LEVEL)
+            coders[lang] = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared, write_checksum=False, write_content_size=False, write_dict_id=False)
         for batch in batches:
             found = []
             for value in batch.column(1):

@@ -35,8 +35,8 @@ LOW_BITS = 2
 SLACK = 5
 #: Estimated similarity that puts a document into the cluster of a band key's smallest one.
 LOOSE = 0.55
-#: Documents of a cluster that are compared with as many others in one task.
-BLOCK = 256
+#: Most documents and shingles, about, of a cluster that are compared with as many others in one task.
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 20
 _RANDOM = np.random.default_rng(20240607)
 _MULTIPLIERS = (_RANDOM.integers(0, 1 << 31, (PERMUTATIONS, 1), np.uint32) << np.uint32(1)) | np.uint32(1)
 _MASKS = _RANDOM.integers(0, 1 << 32, (PERMUTATIONS, 1), np.uint32)
@@ -211,7 +211,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     placed = clusters.join(joined, "node", "left").select("cluster", F.col("node").alias("doc_id"), F.coalesce("component", "node").alias("component"))
     split = placed.groupBy("cluster").agg((F.min("component") < F.max("component")).alias("split")).where("split").select("cluster")
     order = Window.partitionBy("cluster").orderBy("component", "doc_id")
-    placed = stored(placed.join(split, "cluster").withColumn("block", F.floor((F.row_number().over(order) - 1) / BLOCK)), "blocks")
+    share = F.greatest(F.lit(1 / BLOCK), F.col("n_shingles") / BLOCK_SHINGLES)
+    placed = (placed.join(split, "cluster").join(nodes.select("doc_id", "n_shingles"), "doc_id")
+              .select("cluster", "doc_id", "component", F.floor(F.sum(share).over(order)).alias("block")))
+    placed = stored(placed, "blocks")
     blocks = placed.groupBy("cluster", "block").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     other = blocks.select("cluster", F.col("block").alias("other"), F.col("least").alias("other_least"), F.col("most").alias("other_most"))
     pairs = (blocks.join(other, "cluster").where("block <= other and least(least, other_least) < greatest(most, other_most)")

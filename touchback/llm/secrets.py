@@ -4,10 +4,11 @@ Known forms are assignments to names like ``password``, access keys and long hex
 strings.  Every other unbroken string of 20 or more key characters goes through a
 battery of tests over the alphabet of its likely encoding.  Each test asks whether
 a structured string could look this random: by the evenness of its characters
-(chi-squared), by its runs in the lower and upper half of the alphabet, and by the
-correlation of neighbouring characters.  The weakest answer counts.  Short strings
-prove little by themselves, and the share of false finds among the strings of one
-text is held down by the Benjamini-Hochberg rule with longer strings weighing more.
+(chi-squared) and by its runs of small letters, capitals and others, which are
+taken together, and by the correlation of neighbouring characters, which can only
+object.  Short strings prove little by themselves, and the share of false finds
+among the strings of one text is held down by the Benjamini-Hochberg rule with
+longer strings weighing more.
 
 Everything is built from Spark's own functions in one pass without a shuffle.
 """
@@ -25,14 +26,14 @@ RANDOM = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 FALSE_SHARE = 0.01
 MARK = "[SECRET]"
 
-#: Alphabets by encoding, and how far structured strings in them are from even use
-#: (sum of squared shares times the alphabet's size, less one).
+#: Alphabets by encoding; how far structured strings in them are from even use (sum of squared
+#: shares times the alphabet's size, less one); and at how many places their kind of character changes.
 _ENCODINGS = (
-    (r"^[0-9a-f]+$", "0123456789abcdef", 0.6),
-    (r"^[0-9A-F]+$", "0123456789ABCDEF", 0.6),
-    (r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 1.1),
-    (r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).*[-_]", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", 3.2),
-    (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 3.2),
+    (r"^[0-9a-f]+$", "0123456789abcdef", 0.6, 0.25),
+    (r"^[0-9A-F]+$", "0123456789ABCDEF", 0.6, 0.25),
+    (r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 1.1, 0.1),
+    (r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).*[-_]", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", 1.2, 0.45),
+    (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 1.2, 0.45),
 )
 #: Strings in which one of these encodings is likely: hex, base32, or capitals, small letters and digits together.
 _ENCODED = r"^[0-9a-f]+$|^[0-9A-F]+$|^[A-Z2-7]+$|^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"
@@ -74,37 +75,34 @@ def _by_encoding(value: Column, pick: int) -> Column:
 
 def _tested(spans: Column) -> Column:
     """Each span with the probability that a structured string looks as random."""
-    read = F.transform(spans, lambda s: F.struct(
-        s.alias("span"), F.rtrim(s["value"], F.lit("=")).alias("value"), _by_encoding(F.rtrim(s["value"], F.lit("=")), 1).alias("letters"),
-        _by_encoding(F.rtrim(s["value"], F.lit("=")), 2).alias("uneven")))
+    read = F.transform(spans, lambda s: F.struct(s.alias("span"), F.rtrim(s["value"], F.lit("=")).alias("value")))
     encoded = F.filter(read, lambda s: (F.length(s["value"]) >= 16) & F.regexp_like(s["value"], F.lit(_ENCODED)))
-    places = F.transform(encoded, lambda s: F.struct(
-        s["span"].alias("span"), s["uneven"].alias("uneven"), F.length(s["letters"]).cast("double").alias("k"), F.length(s["value"]).cast("double").alias("n"),
-        F.aggregate(F.array_distinct(F.split(s["value"], "")), F.lit(0.0),
-                    lambda total, c: total + F.pow(F.length(s["value"]) - F.length(F.replace(s["value"], c, F.lit(""))), F.lit(2))).alias("squares"),
-        F.transform(F.split(s["value"], ""), lambda c: F.instr(s["letters"], c).cast("double")).alias("at")))
+    known = F.transform(encoded, lambda s: F.struct(
+        s["span"].alias("span"), s["value"].alias("value"), F.length(s["value"]).cast("double").alias("n"), F.split(s["value"], "").alias("signs"),
+        *(_by_encoding(s["value"], pick).alias(name) for pick, name in ((1, "letters"), (2, "uneven"), (3, "changes")))))
+
+    def counts(s: Column) -> Column:
+        squares = F.aggregate(F.array_distinct(s["signs"]), F.lit(0.0), lambda total, c: total + F.pow(
+            F.length(s["value"]) - F.length(F.replace(s["value"], c, F.lit(""))), F.lit(2)))
+        return F.struct(
+            s["span"].alias("span"), s["n"].alias("n"), F.length(s["letters"]).cast("double").alias("k"), s["uneven"].alias("uneven"), s["changes"].alias("changes"),
+            squares.alias("squares"), F.size(F.regexp_extract_all(s["value"], F.lit("[a-z]+|[A-Z]+|[^a-zA-Z]+"), F.lit(0))).alias("runs"),
+            F.transform(s["signs"], lambda c: F.instr(s["letters"], c).cast("double")).alias("at"))
 
     def moments(s: Column) -> Column:
-        total = F.aggregate(s["at"], F.lit(0.0), lambda t, v: t + v)
-        square = F.aggregate(s["at"], F.lit(0.0), lambda t, v: t + v * v)
-        pairs = F.zip_with(F.slice(s["at"], 1, F.size(s["at"]) - 1), F.slice(s["at"], 2, F.size(s["at"])), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-        high = F.aggregate(s["at"], F.lit(0.0), lambda t, v: t + (v > s["k"] / 2).cast("double"))
-        return F.struct(s["span"].alias("span"), s["uneven"].alias("uneven"), s["k"].alias("k"), s["n"].alias("n"), s["squares"].alias("squares"),
-                        (total / s["n"]).alias("mean"), (square / s["n"]).alias("square"), high.alias("high"),
-                        F.aggregate(pairs, F.lit(0.0), lambda t, p: t + p["a"] * p["b"]).alias("product"),
-                        F.aggregate(pairs, F.lit(1.0), lambda t, p: t + ((p["a"] > s["k"] / 2) != (p["b"] > s["k"] / 2)).cast("double")).alias("runs"))
+        later = F.zip_with(F.slice(s["at"], 1, F.size(s["at"]) - 1), F.slice(s["at"], 2, F.size(s["at"])), lambda a, b: a * b)
+        sums = {"mean": F.aggregate(s["at"], F.lit(0.0), lambda t, v: t + v) / s["n"], "square": F.aggregate(s["at"], F.lit(0.0), lambda t, v: t + v * v) / s["n"],
+                "product": F.aggregate(later, F.lit(0.0), lambda t, v: t + v) / (s["n"] - 1)}
+        return F.struct(*(s[c].alias(c) for c in ("span", "n", "k", "uneven", "changes", "squares", "runs")), *(v.alias(c) for c, v in sums.items()))
 
     def chance(s: Column) -> Column:
         n, k, shift = s["n"], s["k"], s["n"] * s["uneven"]
-        even = _below((k / n * s["squares"] - n - (k - 1 + shift)) / F.sqrt(2 * (k - 1) + 4 * shift))
-        expected = 2 * s["high"] * (n - s["high"]) / n + 1
-        spread = F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(0.01)))
-        runs = _below((F.abs(s["runs"] - expected) - expected / 2) / spread)
-        variance = F.greatest(s["square"] - s["mean"] * s["mean"], F.lit(1e-9))
-        serial = _below((F.abs((s["product"] / (n - 1) - s["mean"] * s["mean"]) / variance) - 0.6) * F.sqrt(n))
-        return F.struct(s["span"].alias("span"), n.alias("n"), F.greatest(even, runs, serial).alias("chance"))
-
-    return F.transform(F.transform(places, moments), chance)
+        even = (k / n * s["squares"] - n - (k - 1 + shift)) / F.sqrt(2 * (k - 1) + 4 * shift)
+        runs = (s["changes"] * (n - 1) - (s["runs"] - 1)) / (F.sqrt(n - 1) / 2)
+        serial = (s["product"] - s["mean"] * s["mean"]) / F.greatest(s["square"] - s["mean"] * s["mean"], F.lit(1e-9))
+        return F.struct(s["span"].alias("span"), n.alias("n"), F.greatest(_below((even + runs) / 2 ** 0.5), _below((F.abs(serial) - 0.8) * F.sqrt(n))).alias("chance"))
+
+    return F.transform(F.transform(F.transform(known, counts), moments), chance)
 
 
 def _discoveries(tested: Column) -> Column:

@@ -16,16 +16,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLOTS = 1 << 14
+SLOTS = 1 << 18
 _SIZES = (3, 4, 5)
 
 #: Invented host names for the default model: the first kind is blocked, the second allowed.
 _UNWANTED = """best-casino casino-bonus online-casino casinowin poker-win slots-win jackpot-win win-money bet-now sports-betting cheap-pills
 pills-online buy-pills cheap-meds viagra-shop pharma-cheap spam-links spam-site spamfarm link-farm farm-links seo-farm replica-watches
-cheap-replica free-money fast-loans payday-loans lottery-prize adult-cams xxx-videos warez-crack keygen-free""".split()
+cheap-replica free-money fast-loans payday-loans lottery-prize adult-cams xxx-videos warez-crack keygen-free
+ad-tracker click-ads adserver popup-ads ads-network free-slots adult-chat lucky-bets""".split()
 _WANTED = """news weather library museum university school research science history music garden cooking travel forum community wiki
 docs developer software manual health hospital city council parliament journal review books letters theatre cinema football cycling
-railway harbour kitchen farmersmarket windmill winter window bakery painter carpenter northernlights riverside stonebridge""".split()
+railway harbour kitchen farmersmarket windmill winter window bakery painter carpenter northernlights riverside stonebridge
+education station nation fashion lighthouse thesis thinkers nothing earth heather stories interior others fishing""".split()
 _PREFIXES = ("", "www.", "m.", "blog.")
 _PATHS = ("", "/", "/en/1234", "/de/77.html", "/fr/908/", "/es/5601")
 
@@ -75,13 +77,12 @@ def _parts(url: str) -> tuple[str, str]:
 
 def train(labelled: Sequence[tuple[str, int]], steps: int = 300, rate: float = 4.0, shrink: float = 1e-4) -> UrlModel:
     """Fit the model on (url, label) rows by gradient descent; without rows every URL scores 0.5."""
-    inputs, labels = np.zeros((len(labelled), SLOTS + 1)), np.array([label for _, label in labelled], float)
-    for row, (url, _) in enumerate(labelled):
-        grams = _grams(*_parts(url))
-        inputs[row, grams] = max(1, len(grams)) ** -0.5
+    found, labels = [_grams(*_parts(url)) for url, _ in labelled], np.array([label for _, label in labelled], float)
+    used = np.unique(np.concatenate([*found, [SLOTS]]))  # the last slot is the intercept
+    inputs, fitted, weights = np.zeros((len(found), len(used))), np.zeros(len(used)), np.zeros(SLOTS + 1)
+    for row, grams in enumerate(found):
+        inputs[row, np.searchsorted(used, grams)] = max(1, len(grams)) ** -0.5
         inputs[row, -1] = 1
-    used = np.flatnonzero(inputs.any(axis=0))
-    inputs, fitted, weights = inputs[:, used], np.zeros(len(used)), np.zeros(SLOTS + 1)
     for _ in range(steps if len(labelled) else 0):
         error = 1 / (1 + np.exp(-inputs @ fitted)) - labels
         fitted -= rate * (inputs.T @ error / len(labels) + shrink * fitted)
