@@ -22,3 +22,11 @@ def test_scans_prune_columns_and_push_filters(spark, roots):
     assert "creator" not in plan and "status_updated" not in plan and "consenter_ids" not in plan
     standings = _plan(reports.standings_report(spark, roots["sf0.001"]))
     assert "players:array" not in standings  # the unused players list is never read
+
+
+def test_player_arrays_are_summed_before_any_shuffle(spark, roots):
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    for job in (jobs.matchups, reports.standings_report):
+        nodes = job(spark, roots["sf0.001"])._jdf.queryExecution().explainString(mode).split("\n\n")
+        exchanges = [n for n in nodes if ") Exchange" in n.split("\n")[0] or ") Exchange" in n[:40]]
+        assert exchanges and not any("players_points" in n or "starters#" in n for n in exchanges)

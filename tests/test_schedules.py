@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from touchback.operators import schedule_search as ss
 from touchback.operators import schedules as sc
 from touchback.plans import jobs, reports
+from touchback.sources.warehouse import Warehouse
 
 
 def _teams(spark, sizes):
     rows = [(f"L{n}", f"team {chr(65 + i)}") for n in sizes for i in range(n)]
-    rows += [("L5", "team A")]  # a repeated row counts once
+    rows += rows[:1]  # a repeated row counts once
     return spark.createDataFrame(rows, "league_id string, team string")
 
 
@@ -71,6 +72,33 @@ def test_golden_canonical_schedule(spark):
     assert [(r.week, r.team_a, r.team_b) for r in got] == want
 
 
+def test_one_team_plays_the_bye_every_week(spark):
+    teams = spark.createDataFrame([("G", "A")], "league_id string, team string")
+    for schedule in (sc.canonical_schedule(teams), sc.season_schedule(teams)):
+        assert sorted((r.week, r.team_a, r.team_b) for r in schedule.collect()) == [(w, "A", None) for w in range(1, 15)]
+    assert [(r["round"], r.team_a, r.team_b) for r in sc.round_robin(teams).collect()] == [(1, "A", None)]
+
+
+def test_search_of_one_two_and_seventeen_teams(spark):
+    rows = [("one", "A"), ("two", "A"), ("two", "B")] + [("many", f"t{i:02d}") for i in range(17)]
+    teams = spark.createDataFrame(rows, "league_id string, team string")
+    rules = spark.createDataFrame([], "league_id string, rule string, team_a string, team_b string, week int")
+    chunks = ss.search_chunks(teams, rules, chunks=2, pairings=20).cache()
+    counts = {r.league_id: (r.tried, r.passed) for r in ss.rejection_counts(chunks).collect()}
+    assert counts["one"] == counts["many"] == (1, 1) and counts["two"][1] == 0
+    assert [(r.league_id, r.reason) for r in ss.unmet_requests(chunks).collect()] == [("two", "impossible")]
+    games = [r for r in ss.select_schedule(chunks).collect() if r.league_id == "many"]
+    assert Counter(t for g in games for t in (g.team_a, g.team_b) if t) == {f"t{i:02d}": 14 for i in range(17)}
+
+
+def test_pass_rate_error_follows_the_spread_between_pairings():
+    teams = [f"t{i:02d}" for i in range(15)]
+    frame = _league_frame(teams, marquee=[(teams[2 * i], teams[2 * i + 1]) for i in range(4)])
+    rates = [ss._rate_chunk(frame, seed, 1, 30, 14, 3, (1, 14), 1000, 3.5).iloc[0] for seed in range(12)]
+    shares = np.array([r["passed"] / r["candidates"] for r in rates])
+    assert np.abs(shares - shares.mean()).max() <= max(0.05 * shares.mean(), 0.0005)
+
+
 def _league_frame(teams, marquee=(), pins=()):
     rows = [{"league_id": "L", "chunk": 0, "kind": "team", "team_a": t, "team_b": None, "week": None} for t in teams]
     rows += [{"league_id": "L", "chunk": 0, "kind": "marquee", "team_a": a, "team_b": b, "week": None}
@@ -124,20 +152,20 @@ def test_missing_team_can_never_pass():
     frame = _league_frame([f"t{i}" for i in range(8)], marquee=[("t0", "nobody")])
     out = ss._search_chunk(frame, 1, 20, 30, 14, 3, (1, 14))
     assert out["passed"].iloc[0] == 0 and out["marquee_fail"].iloc[0] == out["tried"].iloc[0] == 600
-    rate = ss._rate_chunk(frame, 1, 1, 30, 14, 3, (1, 14), 1000, 5000, 3.5)
+    rate = ss._rate_chunk(frame, 1, 1, 30, 14, 3, (1, 14), 1000, 3.5)
     assert rate["passed"].iloc[0] == 0
 
 
 def test_pass_rate_of_an_unconstrained_large_league_is_one():
     # 16 teams: one 15-round cycle covers 14 weeks, so no rematch and no rule can fail
     frame = _league_frame([f"t{i:02d}" for i in range(16)])
-    rate = ss._rate_chunk(frame, 1, 1, 30, 14, 3, (1, 14), 1000, 5000, 3.5)
+    rate = ss._rate_chunk(frame, 1, 1, 30, 14, 3, (1, 14), 1000, 3.5)
     assert rate["passed"].iloc[0] == rate["candidates"].iloc[0] > 0
 
 
 def test_search_output_is_valid_and_counts_add_up(spark, roots):
     root = roots["sf0.001"]
-    chunks = reports._search(spark, root).cache()
+    chunks = reports._search(spark, root, Warehouse.fresh(spark))
     counts = ss.rejection_counts(chunks).collect()
     for r in counts:
         assert r.tried == r.marquee_fail + r.pin_fail + r.gap_fail + r.passed
@@ -161,7 +189,6 @@ def test_search_output_is_valid_and_counts_add_up(spark, roots):
         for w in meets.values():
             w = sorted(w)
             assert all(b - a > 3 for a, b in zip(w, w[1:]))
-    chunks.unpersist()
 
 
 def test_schedule_maker_reports_every_request(spark, roots):

@@ -72,15 +72,15 @@ def player_results(owned: DataFrame, starter_rule: str = "exact") -> DataFrame:
     )
 
 
-def team_scores(owned: DataFrame, starter_rule: str = "exact") -> DataFrame:
-    """Starters' points per league, week and roster, for rosters in a matchup.
+def starter_points(lineups: DataFrame, starter_rule: str = "exact") -> DataFrame:
+    """Each lineup row with its starters' total in place of its player arrays.
 
     A lineup row already is one team-week, so the sum runs over its array in
-    place: no explode and no shuffle.  Teams without starters, and byes, have
-    no row; NULL points are ignored and an all-NULL team scores NULL.
+    place, in the stage that scans it: only the total is ever shuffled.  NULL
+    points are ignored and an all-NULL team scores NULL.
     """
     zero = F.lit(0).cast(TEAM_POINTS)
-    rows = owned.where(F.col("matchup_id").isNotNull()).withColumn(
+    rows = lineups.withColumn(
         "started",
         F.filter("players_points", lambda p: _is_starter(F.col("starters"), p["player_id"], starter_rule)),
     )
@@ -88,12 +88,23 @@ def team_scores(owned: DataFrame, starter_rule: str = "exact") -> DataFrame:
         "started", zero, lambda acc, p: (acc + F.coalesce(p["points"], zero)).cast(TEAM_POINTS)
     )
     scored = F.exists("started", lambda p: p["points"].isNotNull())
-    return rows.where(F.size("started") > 0).select(
-        "league_id", "season", "week", "user_id", "username", "roster_id", "matchup_id",
+    return rows.select(
+        "league_id", "week", "roster_id", "matchup_id", "fetched_at", (F.size("started") > 0).alias("has_starters"),
         F.when(scored, total).alias("points"),
     )
 
 
+def team_scores(owned: DataFrame) -> DataFrame:
+    """Starters' points per league, week and roster, for rosters in a matchup.
+
+    ``owned`` are owned lineups that went through ``starter_points``.  Teams
+    without starters, and byes, have no row.
+    """
+    return owned.where(F.col("matchup_id").isNotNull() & F.col("has_starters")).select(
+        "league_id", "season", "week", "user_id", "username", "roster_id", "matchup_id", "points",
+    )
+
+
 def team_scores_from_results(results: DataFrame) -> DataFrame:
     """The same table computed from the results table by grouping."""
     starts = results.where(F.col("is_starter") & F.col("matchup_id").isNotNull())

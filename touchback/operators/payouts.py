@@ -57,13 +57,13 @@ def buy_ins(users_table: DataFrame, fee: int = CURRENT_BUY_IN) -> DataFrame:
 
 
 def historical_profit(buy: DataFrame, won: DataFrame) -> DataFrame:
-    """Past winnings (0 when none) minus buy-ins per user; lowest profit first."""
+    """Past winnings (0 when none) minus buy-ins per user."""
     joined = buy.join(won, on="user_id", how="left")
     payout = _money(F.coalesce(F.col("payout"), F.lit(0)))
     return joined.select(
         "user_id", "seasons", "total_buy_in", payout.alias("payout"),
         _money(payout - F.col("total_buy_in")).alias("profit"),
-    ).orderBy("profit", "user_id")
+    )
 
 
 def prize_table(final: DataFrame, leagues: DataFrame, fee: int = PROPOSED_BUY_IN,
@@ -122,9 +122,10 @@ def weekly_bonus_profit(profits: DataFrame, wins: DataFrame, bonus: int = WEEKLY
                         scenario: str = "scenario_2") -> DataFrame:
     """A scenario's profit plus the weekly high-score bonuses each user won (0 when none)."""
     base = profits.where(F.col("scenario") == scenario).select("user_id", "profit")
-    joined = base.join(wins, on="user_id", how="left")
-    extra = F.coalesce(F.col("weekly_wins"), F.lit(0)) * F.lit(bonus)
-    return joined.select("user_id", _money(F.col("profit") + extra).alias("profit"))
+    won = F.coalesce(F.col("weekly_wins"), F.lit(0)).cast("bigint")
+    joined = base.join(wins, on="user_id", how="left").select("user_id", "profit", won.alias("weekly_wins"))
+    extra = F.col("weekly_wins") * F.lit(bonus)
+    return joined.select("user_id", "weekly_wins", _money(extra).alias("weekly_profit"), _money(F.col("profit") + extra).alias("profit"))
 
 
 def consolation_winnings(past: DataFrame, refund: int = CONSOLATION_REFUND,
@@ -162,11 +163,9 @@ def compare_scenarios(hist: DataFrame, profits: DataFrame, bonus: DataFrame,
         .unionByName(bonus.select("user_id", F.lit("scenario_2_profit").alias("series"), "profit"))
         .unionByName(consolation.select("user_id", F.lit("scenario_3_profit").alias("series"), "profit"))
     )
-    wide = stacked.groupBy("user_id").agg(
+    return stacked.groupBy("user_id").agg(
         *[_money(F.max(F.when(F.col("series") == s, F.col("profit")))).alias(s) for s in PROFIT_SERIES]
     )
-    # every series covers exactly the buy-in users; keep those
-    return wide.join(hist.select("user_id"), on="user_id", how="left_semi")
 
 
 def profit_histogram(comparison: DataFrame, low: int = HIST_LOW, high: int = HIST_HIGH,

@@ -9,8 +9,9 @@ candidates at once with array arithmetic.  Each group draws from its own
 generator, seeded by (seed, league, chunk), so results do not depend on how
 the groups are scheduled or partitioned.
 
-The chunk summaries are then combined in Spark: the first chunk holding a
-pass gives the kept schedule, and candidates before it are the rejections.
+A chunk ends at its first pass.  The chunk summaries are then combined in Spark:
+the first chunk holding a pass gives the kept schedule, and candidates before it
+are the rejections.  Further rounds of chunks can follow for leagues without one.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ MARQUEE, PIN, GAP, PASS = 0, 1, 2, 3
 
 CHUNK_SCHEMA = (
     "league_id STRING, chunk INT, tried BIGINT, marquee_fail BIGINT, pin_fail BIGINT, gap_fail BIGINT, "
-    "passed BIGINT, first_pass BIGINT, before_marquee BIGINT, before_pin BIGINT, before_gap BIGINT, "
-    "games ARRAY<STRUCT<week: INT, team_a: STRING, team_b: STRING>>"
+    "passed BIGINT, first_pass BIGINT, "
+    "possible BOOLEAN, games ARRAY<STRUCT<week: INT, team_a: STRING, team_b: STRING>>"
 )
 RATE_SCHEMA = "league_id STRING, chunk INT, candidates BIGINT, passed BIGINT"
 
@@ -52,7 +53,6 @@ class LeagueRules:
         self.rapid_rate = rapid_rate
         self.banned = banned
         index = {t: i for i, t in enumerate(teams)}
-        self.possible = True
 
         def pair(a, b):
             if a not in index or b not in index or a == b:
@@ -74,6 +74,16 @@ class LeagueRules:
         self.pin_possible = not any(len(p) == 4 for p in pins)
         self.pins = sorted(p for p in pins if len(p) == 2)
 
+    def possible(self) -> bool:
+        """Whether counting leaves room for a schedule that meets all rules."""
+        apart = -(-self.weeks // (self.rapid_rate + 1))  # most meetings of one pair
+        enough_pairs = self.n * (self.n - 1) // 2 * apart >= self.weeks * (self.n // 2)
+        open_weeks = self.weeks - len({w for w in self.banned if 1 <= w <= self.weeks})
+        busy = [(team, week) for teams, week in self.pins for team in teams]
+        one_game_each = len(busy) == len(set(busy)) and all(1 <= week <= self.weeks for _, week in busy)
+        return (self.marquee_possible and self.pin_possible and enough_pairs
+                and len(self.marquee) <= open_weeks and one_game_each)
+
     def seat_rounds(self) -> np.ndarray:
         """(m-1, m/2, 2) seat numbers of each round's games, by the circle method."""
         m = self.m
@@ -166,69 +176,58 @@ def _search_chunk(pdf: pd.DataFrame, seed: int, pairings: int, orders: int, week
     league_id, chunk = str(pdf["league_id"].iloc[0]), int(pdf["chunk"].iloc[0])
     rules = LeagueRules(pdf, weeks, rapid_rate, banned)
     counts = np.zeros(4, dtype=np.int64)
-    before = None
-    first_pass = None
-    kept = None
-    if rules.n >= 2:
-        rng = _generator(seed, league_id, chunk)
-        done = 0
-        while done < pairings:
-            batch = min(BATCH_PAIRINGS, pairings - done)
-            games, position = rules.draw(rng, batch, orders)
-            outcome = rules.evaluate(games, position).reshape(-1)
-            if first_pass is None:
-                hits = np.flatnonzero(outcome == PASS)
-                if hits.size:
-                    idx = int(hits[0])
-                    before = counts[:3] + np.bincount(outcome[:idx], minlength=4)[:3]
-                    first_pass = done * orders + idx
-                    p, o = divmod(idx, orders)
-                    kept = rules.games_rows(games[p], position[p, o])
-            counts += np.bincount(outcome, minlength=4)
-            done += batch
-    else:
-        counts[MARQUEE] = 0
-    if before is None:
-        before = counts[:3]
+    first_pass = kept = None
+    rng = _generator(seed, league_id, chunk)
+    done = 0
+    while done < pairings and first_pass is None:
+        batch = min(BATCH_PAIRINGS, pairings - done)
+        games, position = rules.draw(rng, batch, orders)
+        outcome = rules.evaluate(games, position).reshape(-1)
+        hits = np.flatnonzero(outcome == PASS)
+        if hits.size:
+            first_pass = done * orders + int(hits[0])
+            p, o = divmod(int(hits[0]), orders)
+            kept = rules.games_rows(games[p], position[p, o])
+            outcome = outcome[:hits[0] + 1]
+        counts += np.bincount(outcome, minlength=4)
+        done += batch
     return pd.DataFrame([{
         "league_id": league_id, "chunk": chunk, "tried": int(counts.sum()),
         "marquee_fail": int(counts[MARQUEE]), "pin_fail": int(counts[PIN]), "gap_fail": int(counts[GAP]),
-        "passed": int(counts[PASS]), "first_pass": first_pass,
-        "before_marquee": int(before[0]), "before_pin": int(before[1]), "before_gap": int(before[2]),
-        "games": kept,
+        "passed": int(counts[PASS]), "first_pass": first_pass, "possible": rules.possible(), "games": kept,
     }])
 
 
-def _required(p_hat: float, n: int, z: float) -> float:
-    """Candidates needed so the estimate is within max(5% of p, 0.0005) at z standard errors."""
-    p = p_hat
-    if p < 0.01:
-        p = min(0.01, p_hat + z * np.sqrt(max(p_hat, 1e-12) / max(n, 1)) + z / max(n, 1))
-    tolerance = max(0.05 * p, 0.0005)
-    return z * z * p * (1 - p) / (tolerance * tolerance)
+def _accurate(total: float, squares: float, pairings: int, chunks: int, z: float) -> bool:
+    """Whether ``chunks`` samples like this one bring the estimate within max(5% of p, 0.0005).
+
+    The week orders of one pairing share its fate, so the error follows the spread
+    between pairings.  One more pairing with a fifth of its orders passing is
+    assumed, so that a sample without passes does not look certain.
+    """
+    p = total / pairings
+    spread = max((squares + 0.04) / pairings - p * p, 0.0)
+    return z * np.sqrt(spread / (pairings * chunks)) <= max(0.05 * p, 0.0005)
 
 
 def _rate_chunk(pdf: pd.DataFrame, seed: int, chunks: int, orders: int, weeks: int, rapid_rate: int,
-                banned: tuple[int, ...], min_candidates: int, max_candidates: int, z: float) -> pd.DataFrame:
+                banned: tuple[int, ...], min_candidates: int, z: float) -> pd.DataFrame:
     league_id, chunk = str(pdf["league_id"].iloc[0]), int(pdf["chunk"].iloc[0])
     rules = LeagueRules(pdf, weeks, rapid_rate, banned)
-    drawn = passed = 0
-    if rules.n >= 2 and rules.marquee_possible and rules.pin_possible:
-        rng = _generator(seed + 7919, league_id, chunk)
-        while True:
-            games, position = rules.draw(rng, BATCH_PAIRINGS, orders)
-            outcome = rules.evaluate(games, position)
-            drawn += outcome.size
-            passed += int((outcome == PASS).sum())
-            total_needed = _required(passed / drawn, drawn * chunks, z)
-            if drawn * chunks >= max_candidates:
-                break
-            if drawn * chunks >= min_candidates and drawn * chunks >= total_needed:
-                break
+    drawn = passed = pairings = 0
+    squares = 0.0
+    rng = _generator(seed + 7919, league_id, chunk)
+    while rules.possible():
+        games, position = rules.draw(rng, BATCH_PAIRINGS, orders)
+        hits = (rules.evaluate(games, position) == PASS)
+        drawn, passed, pairings = drawn + hits.size, passed + int(hits.sum()), pairings + len(hits)
+        squares += float((hits.mean(axis=1) ** 2).sum())
+        if drawn * chunks >= min_candidates and _accurate(passed / orders, squares, pairings, chunks, z):
+            break
     return pd.DataFrame([{"league_id": league_id, "chunk": chunk, "candidates": drawn, "passed": passed}])
 
 
-def _search_input(schedule_teams: DataFrame, schedule_rules: DataFrame, chunks: int) -> DataFrame:
+def _search_input(schedule_teams: DataFrame, schedule_rules: DataFrame, chunks: int, first: int = 0) -> DataFrame:
     teams = league_teams(schedule_teams)
     items = teams.select(
         "league_id", F.lit("team").alias("kind"), F.col("team").alias("team_a"),
@@ -238,51 +237,42 @@ def _search_input(schedule_teams: DataFrame, schedule_rules: DataFrame, chunks:
         .join(teams.select("league_id").distinct(), on="league_id", how="left_semi")
         .select("league_id", F.col("rule").alias("kind"), "team_a", "team_b", "week")
     )
-    spread = items.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
-    # The input is tiny but each group is CPU-heavy: an explicit partition count
-    # keeps adaptive execution from coalescing all groups into one task.
-    cores = spread.sparkSession.sparkContext.defaultParallelism
-    return spread.repartition(max(cores, 1) * 2, "league_id", "chunk")
+    spread = items.withColumn("chunk", F.explode(F.sequence(F.lit(first), F.lit(first + chunks - 1))))
+    # The input is tiny but each group is CPU-heavy: a partition per group keeps adaptive
+    # execution from coalescing them, however few executors there are at the start.
+    groups = teams.select("league_id").distinct().count() * chunks
+    return spread.repartition(max(1, min(groups, 10_000)), "league_id", "chunk")
 
 
 def search_chunks(schedule_teams: DataFrame, schedule_rules: DataFrame, seed: int = DEFAULT_SEED,
                   chunks: int = SEARCH_CHUNKS, pairings: int = PAIRINGS_PER_CHUNK,
                   orders: int = ORDERS_PER_PAIRING, weeks: int = SEASON_WEEKS,
-                  rapid_rate: int = RAPID_RATE, banned: tuple[int, ...] | None = None) -> DataFrame:
-    """Per (league, chunk): rejection counts, the first pass and its games."""
+                  rapid_rate: int = RAPID_RATE, banned: tuple[int, ...] | None = None, first: int = 0) -> DataFrame:
+    """Per (league, chunk): rejection counts, the first pass and its games; chunks are numbered from ``first``."""
     banned = banned or (1, weeks)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return _search_chunk(pdf, seed, pairings, orders, weeks, rapid_rate, banned)
 
-    return _search_input(schedule_teams, schedule_rules, chunks).groupBy("league_id", "chunk").applyInPandas(
+    return _search_input(schedule_teams, schedule_rules, chunks, first).groupBy("league_id", "chunk").applyInPandas(
         run, CHUNK_SCHEMA
     )
 
 
 def rejection_counts(chunks: DataFrame) -> DataFrame:
     """Candidates tried per league, by the first rule each failed, up to the first pass."""
-    winner = chunks.where(F.col("first_pass").isNotNull()).groupBy("league_id").agg(
-        F.min("chunk").alias("win_chunk")
-    )
-    rows = chunks.join(winner, on="league_id", how="left")
-    before = F.col("win_chunk").isNull() | (F.col("chunk") < F.col("win_chunk"))
-    at = F.col("chunk") == F.col("win_chunk")
-
-    def part(full: str, prefix: str | None, at_value=None):
-        return F.when(before, F.col(full)).when(at, F.col(prefix) if prefix else at_value).otherwise(F.lit(0))
-
-    agg = rows.groupBy("league_id").agg(
-        F.sum(part("tried", None, F.col("first_pass") + 1)).alias("tried"),
-        F.sum(part("marquee_fail", "before_marquee")).alias("marquee_fail"),
-        F.sum(part("pin_fail", "before_pin")).alias("pin_fail"),
-        F.sum(part("gap_fail", "before_gap")).alias("gap_fail"),
-        F.max(F.when(at, F.lit(1)).otherwise(F.lit(0))).alias("passed"),
-    )
-    return agg.select(
-        "league_id", *[F.col(c).cast("bigint").alias(c) for c in
-                       ("tried", "marquee_fail", "pin_fail", "gap_fail", "passed")]
-    )
+    winner = F.min(F.when(F.col("first_pass").isNotNull(), F.col("chunk"))).over(Window.partitionBy("league_id"))
+    counts = ("tried", "marquee_fail", "pin_fail", "gap_fail", "passed")
+    return (chunks.select("league_id", "chunk", *counts, winner.alias("winner"))
+            .where(F.col("winner").isNull() | (F.col("chunk") <= F.col("winner")))
+            .groupBy("league_id").agg(*(F.sum(c).alias(c) for c in counts)))
+
+
+def unmet_requests(chunks: DataFrame) -> DataFrame:
+    """Leagues without a valid schedule: why, and how many candidates were tried."""
+    leagues = chunks.groupBy("league_id").agg(F.sum("tried").alias("tried"), F.sum("passed").alias("passed"), F.bool_and("possible").alias("possible"))
+    reason = F.when(F.col("possible"), "budget spent").otherwise("impossible")
+    return leagues.where("passed = 0").select("league_id", reason.alias("reason"), "tried")
 
 
 def select_schedule(chunks: DataFrame) -> DataFrame:
@@ -298,20 +288,19 @@ def select_schedule(chunks: DataFrame) -> DataFrame:
 def schedule_pass_rate(schedule_teams: DataFrame, schedule_rules: DataFrame, seed: int = DEFAULT_SEED,
                        chunks: int = RATE_CHUNKS, orders: int = ORDERS_PER_PAIRING,
                        weeks: int = SEASON_WEEKS, rapid_rate: int = RAPID_RATE,
-                       banned: tuple[int, ...] | None = None, min_candidates: int = 48000,
-                       max_candidates: int = 960000, z: float = 3.5) -> DataFrame:
+                       banned: tuple[int, ...] | None = None, min_candidates: int = 48000, z: float = 3.5) -> DataFrame:
     """Monte Carlo estimate of each league's probability that one candidate passes.
 
     Each chunk keeps drawing until the league's combined sample is large
     enough for the estimate to be within max(5% of p, 0.0005) at ``z``
     standard errors, based on its own running estimate.  Leagues whose
-    rules name a team outside the league can never pass and report 0.
+    rules can never hold report 0 without a draw.
     """
     banned = banned or (1, weeks)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return _rate_chunk(pdf, seed, chunks, orders, weeks, rapid_rate, banned,
-                           min_candidates, max_candidates, z)
+                           min_candidates, z)
 
     parts = _search_input(schedule_teams, schedule_rules, chunks).groupBy("league_id", "chunk").applyInPandas(
         run, RATE_SCHEMA

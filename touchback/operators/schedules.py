@@ -30,19 +30,18 @@ def league_teams(schedule_teams: DataFrame) -> DataFrame:
     return schedule_teams.select("league_id", "team").distinct()
 
 
-def _seats(teams: DataFrame, cycles: int, seed: int | None) -> DataFrame:
-    """(league_id, cycle, seat, team, n, m): one seating per cycle, canonical when seed is None."""
-    per_cycle = teams.select("league_id", "team", F.explode(F.sequence(F.lit(0), F.lit(cycles - 1))).alias("cycle"))
-    if seed is None:
-        order = [F.col("team")]
-    else:
-        order = [seeded_hash(F.lit(seed), "league_id", "cycle", "team"), F.col("team")]
-    by_cycle = Window.partitionBy("league_id", "cycle")
-    return per_cycle.select(
-        "league_id", "cycle", "team",
-        (F.row_number().over(by_cycle.orderBy(*order)) - 1).alias("seat"),
-        F.count(F.lit(1)).over(by_cycle).alias("n"),
-    ).withColumn("m", F.col("n") + F.col("n") % 2)
+def _seats(teams: DataFrame, weeks: int | None, seed: int | None) -> DataFrame:
+    """(league_id, cycle, seat, team, n, m): one seating per cycle that ``weeks`` take, or a single one.
+
+    The seating is canonical when seed is None.
+    """
+    sized = teams.select("league_id", "team", F.count(F.lit(1)).over(Window.partitionBy("league_id")).alias("n"))
+    sized = sized.withColumn("m", F.col("n") + F.col("n") % 2)
+    last = F.lit(0) if weeks is None else F.ceil(F.lit(weeks) / (F.col("m") - 1)).cast("int") - 1
+    per_cycle = sized.withColumn("cycle", F.explode(F.sequence(F.lit(0), last)))
+    order = [F.col("team")] if seed is None else [seeded_hash(F.lit(seed), "league_id", "cycle", "team"), F.col("team")]
+    by_cycle = Window.partitionBy("league_id", "cycle").orderBy(*order)
+    return per_cycle.select("league_id", "cycle", "team", (F.row_number().over(by_cycle) - 1).alias("seat"), "n", "m")
 
 
 def _games(seats: DataFrame, weeks: F.Column, repeat: bool = False) -> DataFrame:
@@ -51,7 +50,7 @@ def _games(seats: DataFrame, weeks: F.Column, repeat: bool = False) -> DataFrame
     ``weeks`` is a column of the league's (n, m) row; with ``repeat`` every
     week replays the first cycle's seating instead of starting a new one.
     """
-    sizes = seats.select("league_id", "n", "m").distinct().where(F.col("n") >= 2)
+    sizes = seats.select("league_id", "n", "m").distinct()
     rounds = F.col("m") - 1
     cycle = F.lit(0) if repeat else F.floor((F.col("week") - 1) / rounds).cast("int")
     grid = sizes.select(
@@ -85,14 +84,14 @@ def _games(seats: DataFrame, weeks: F.Column, repeat: bool = False) -> DataFrame
 
 def canonical_schedule(schedule_teams: DataFrame, weeks: int = SEASON_WEEKS) -> DataFrame:
     """The unshuffled schedule: teams seated in code-point order, the cycle repeated."""
-    seats = _seats(league_teams(schedule_teams), 1, None)
+    seats = _seats(league_teams(schedule_teams), None, None)
     games = _games(seats, F.lit(weeks), repeat=True)
     return games.select("league_id", "week", "slot", "team_a", "team_b")
 
 
 def round_robin(schedule_teams: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """One random round robin per league: rounds 1 to m-1, every pair once."""
-    seats = _seats(league_teams(schedule_teams), 1, seed)
+    seats = _seats(league_teams(schedule_teams), None, seed)
     games = _games(seats, F.col("m") - 1)
     return games.select("league_id", F.col("week").alias("round"), "team_a", "team_b")
 

@@ -88,5 +88,23 @@ def trade_budget_legs(tx: DataFrame, leagues: DataFrame) -> DataFrame:
 
 
 def trades(tx: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Player legs and budget legs of every trade, with no status filter."""
-    return trade_player_legs(tx).unionByName(trade_budget_legs(tx, leagues)).select(*LEG_COLUMNS)
+    """Player legs and budget legs of every trade, with no status filter.
+
+    Both kinds of leg are built as one array per trade, so transactions are read once.
+    """
+    def leg(player, to, amount, giver):
+        return F.struct(player.alias("player_id"), to.cast("int").alias("roster_id_to"),
+                        amount.cast("bigint").alias("waiver_amount"), giver.cast("int").alias("roster_id_from"))
+
+    def drops_of(add):
+        return F.filter("drops", lambda d: d["player_id"] == add["player_id"])
+
+    none = F.lit(None)
+    players = F.transform(F.filter("adds", lambda a: F.size(drops_of(a)) > 0),
+                          lambda a: leg(a["player_id"], a["roster_id"], none, F.get(drops_of(a), F.lit(0))["roster_id"]))
+    budget = F.transform("waiver_budget", lambda b: leg(none.cast("string"), b["receiver"], b["amount"], b["sender"]))
+    rows = tx.where(F.col("type") == "trade").join(_waiver_types(leagues), on="league_id", how="left")
+    empty = F.array().cast("array<struct<player_id:string,roster_id_to:int,waiver_amount:bigint,roster_id_from:int>>")
+    legs = F.concat(F.coalesce(players, empty), F.when(F.col("waiver_type") > 0, F.coalesce(budget, empty)).otherwise(empty))
+    return rows.select("league_id", "season", "transaction_id", "week", F.explode(legs).alias("leg")).select(
+        "league_id", "season", "transaction_id", "week", "leg.*").select(*LEG_COLUMNS)

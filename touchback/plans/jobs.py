@@ -11,21 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchback.operators import analytics as an
-from touchback.operators import league_tables as lt
+from touchback.operators import history as hi
 from touchback.operators import payouts as po
 from touchback.operators import schedules as sc
 from touchback.operators import transactions as tr
 from touchback.operators import weeks as wk
 from touchback.plans.league import LeagueTables
+from touchback.plans.loads import RESULT_COLUMNS
 from touchback.sources import readers as rd
 from touchback.sources.landed import Landed
 
-RESULT_COLUMNS = (
-    "league_id", "season", "week", "user_id", "username", "roster_id", "matchup_id",
-    "player_id", "points", "is_starter",
-)
-
-
 def _tables(spark: SparkSession, root: str, starter_rule: str = "exact") -> LeagueTables:
     return LeagueTables.at(spark, root, starter_rule)
 
@@ -167,12 +162,6 @@ def trade_returns_receiver_only(spark: SparkSession, root: str) -> DataFrame:
     return an.trade_returns(t.trades, t.results, t.players, t.users, receiver_only=True)
 
 
-def standings_from_results(spark: SparkSession, root: str) -> DataFrame:
-    """Standings through the grouped team-score path, as a cross-check of the array path."""
-    t = _tables(spark, root)
-    return an.standings(an.game_outcomes(lt.matchups(lt.team_scores_from_results(t.results))))
-
-
 # payouts
 def _past(spark: SparkSession, root: str) -> DataFrame:
     return rd.read_past_placements(Landed(spark, root).past_placements)
@@ -192,7 +181,7 @@ def buy_ins(spark: SparkSession, root: str) -> DataFrame:
 
 def historical_profit(spark: SparkSession, root: str) -> DataFrame:
     buy = po.buy_ins(_tables(spark, root).users)
-    return po.historical_profit(buy, po.winnings(po.paid_placements(_past(spark, root))))
+    return po.historical_profit(buy, po.winnings(po.paid_placements(_past(spark, root)))).orderBy("profit", "user_id")
 
 
 def prize_table(spark: SparkSession, root: str) -> DataFrame:
@@ -223,6 +212,11 @@ def bonus_by_placement(spark: SparkSession, root: str) -> DataFrame:
     return po.bonus_by_placement(read_final_placements(spark, root), wins)
 
 
+def weekly_bonus_profit(spark: SparkSession, root: str) -> DataFrame:
+    wins = an.weekly_wins(an.weekly_high_scores(_tables(spark, root).matchups))
+    return po.weekly_bonus_profit(_placement_profit(spark, root), wins).orderBy("profit", "user_id")
+
+
 def compare_scenarios(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     past = _past(spark, root)
@@ -279,3 +273,32 @@ def check_marquee(spark: SparkSession, root: str) -> DataFrame:
 def check_pinned(spark: SparkSession, root: str) -> DataFrame:
     land = Landed(spark, root)
     return sc.check_pinned(land.schedule_teams, land.schedule_rules, canonical_schedule(spark, root))
+
+
+# across seasons
+def league_lineage(spark: SparkSession, root: str) -> DataFrame:
+    return hi.league_lineage(_tables(spark, root).leagues)
+
+
+def league_history(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return hi.league_history(hi.league_lineage(t.leagues), t.users, an.game_outcomes(t.matchups), read_final_placements(spark, root))
+
+
+def pickup_returns(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return hi.pickup_returns(t.free_agents, t.results)
+
+
+def placement_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return hi.placement_audit(read_final_placements(spark, root), t.leagues, t.members)
+
+
+def schedule_luck(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return hi.schedule_luck(an.game_outcomes(t.matchups), t.scores)
+
+
+def head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    return hi.head_to_head(_tables(spark, root).matchups)

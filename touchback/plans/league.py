@@ -49,8 +49,11 @@ class LeagueTables:
 
     @cached_property
     def lineups(self) -> DataFrame:
-        raw = self._lineups if self._lineups is not None else self.landed.lineups
-        return rd.read_lineups(raw)
+        return rd.read_lineups(self._raw_lineups)
+
+    @property
+    def _raw_lineups(self) -> DataFrame:
+        return self._lineups if self._lineups is not None else self.landed.lineups
 
     @cached_property
     def raw_transactions(self) -> DataFrame:
@@ -79,7 +82,8 @@ class LeagueTables:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return lt.team_scores(self.owned_lineups, self.starter_rule)
+        totals = rd.latest_lineups(lt.starter_points(rd.typed_lineups(self._raw_lineups), self.starter_rule))
+        return lt.team_scores(lt.owned_lineups(totals, self.users, self.weeks))
 
     @cached_property
     def matchups(self) -> DataFrame:

@@ -80,17 +80,36 @@ def profit_histogram(spark: SparkSession, root: str) -> DataFrame:
     return po.profit_histogram(scenario_tables(spark, root)["compare_scenarios"])
 
 
-def _search(spark: SparkSession, root: str) -> DataFrame:
+#: Rounds of the schedule search; each further one draws twice as many pairings, for unmet leagues only.
+SEARCH_ROUNDS = 4
+
+
+def _search(spark: SparkSession, root: str, warehouse: Warehouse, rounds: int = SEARCH_ROUNDS) -> DataFrame:
+    """Search every request, write the summaries and the unmet requests, and return the summaries.
+
+    Each round's summaries are written before the next one asks which leagues are left.
+    """
     land = Landed(spark, root)
-    return ss.search_chunks(land.schedule_teams, land.schedule_rules)
+    warehouse.replace("schedule_search", ss.search_chunks(land.schedule_teams, land.schedule_rules))
+    for turn in range(1, rounds):
+        left = ss.unmet_requests(warehouse.read("schedule_search")).where("reason = 'budget spent'").select("league_id")
+        teams = land.schedule_teams.join(left, "league_id", "left_semi")
+        if teams.isEmpty():
+            break
+        warehouse.append("schedule_search", ss.search_chunks(
+            teams, land.schedule_rules, pairings=ss.PAIRINGS_PER_CHUNK * 2 ** turn, first=turn * ss.SEARCH_CHUNKS))
+    chunks = warehouse.read("schedule_search")
+    warehouse.replace("schedule_requests_unmet", ss.unmet_requests(chunks))
+    return chunks
 
 
 def select_schedule(spark: SparkSession, root: str) -> DataFrame:
-    return ss.select_schedule(_search(spark, root))
+    """The kept schedules' games; requests without one go to ``schedule_requests_unmet``."""
+    return ss.select_schedule(_search(spark, root, Warehouse.fresh(spark)))
 
 
 def rejection_counts(spark: SparkSession, root: str) -> DataFrame:
-    return ss.rejection_counts(_search(spark, root))
+    return ss.rejection_counts(_search(spark, root, Warehouse.fresh(spark)))
 
 
 def schedule_pass_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -99,26 +118,15 @@ def schedule_pass_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schedule_maker(spark: SparkSession, root: str) -> DataFrame:
-    """Search a schedule for every request; write grids, rejection counts and the unmet requests.
+    """Search a schedule for every request; write games, grids, rejection counts and the unmet requests.
 
-    The search runs once: its chunk summaries are written as a table, which
-    cuts the lineage, and every other written table derives from it.
+    The grid has eight columns; a league with more games a week has them all in ``schedule_games``.
     """
-    land = Landed(spark, root)
     warehouse = Warehouse.fresh(spark)
-    warehouse.replace("schedule_search", ss.search_chunks(land.schedule_teams, land.schedule_rules))
-    chunks = warehouse.read("schedule_search")
-    kept = ss.select_schedule(chunks)
-    slotted = kept.withColumn(
-        "slot", F.row_number().over(Window.partitionBy("league_id", "week").orderBy("team_a"))
-    )
-    warehouse.replace("schedule_grid", sc.schedule_grid(sc.schedule_long(slotted)))
+    chunks = _search(spark, root, warehouse)
+    slot = F.row_number().over(Window.partitionBy("league_id", "week").orderBy("team_a"))
+    warehouse.replace("schedule_games", ss.select_schedule(chunks).withColumn("slot", slot))
+    warehouse.replace("schedule_grid", sc.schedule_grid(sc.schedule_long(warehouse.read("schedule_games"))))
     warehouse.replace("rejection_counts", ss.rejection_counts(chunks))
     counts = warehouse.read("rejection_counts")
-    leagues = land.schedule_teams.select("league_id").distinct()
-    outcome = leagues.join(counts, on="league_id", how="left").select(
-        "league_id", (F.coalesce(F.col("passed"), F.lit(0)) > 0).alias("found"),
-        F.coalesce(F.col("tried"), F.lit(0)).cast("bigint").alias("tried"),
-    )
-    warehouse.replace("schedule_requests_unmet", outcome.where(~F.col("found")).select("league_id", "tried"))
-    return outcome
+    return counts.select("league_id", (F.col("passed") > 0).alias("found"), "tried")

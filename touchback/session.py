@@ -38,15 +38,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local test run), a folder under the
-    warehouse directory is registered instead, so lineage cuts and streaming
-    checkpoints always land on storage every executor can reach.
+    When a local session has none, a folder under the warehouse directory is
+    registered instead.  On a cluster that folder may be on one machine's disk,
+    so there the setting is required.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = os.path.join(warehouse_root(spark), "_checkpoints")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured

@@ -87,21 +87,30 @@ def read_rosters(rosters: DataFrame) -> DataFrame:
     return latest.select("league_id", "roster_id", "owner_id", "co_owners", "players")
 
 
-def read_lineups(lineups: DataFrame) -> DataFrame:
-    """Weekly lineups: the latest fetch of each league's week replaces earlier ones."""
-    latest = latest_fetch(lineups, ["league_id", "week"], ["league_id", "week", "roster_id"])
+def typed_lineups(lineups: DataFrame) -> DataFrame:
+    """Every landed lineup row with its points as exact decimals."""
     points = F.transform(
         "players_points",
         lambda p: F.struct(
             p["player_id"].alias("player_id"), p["points"].cast(POINTS).alias("points")
         ),
     )
-    return latest.select(
+    return lineups.select(
         "league_id", "week", "roster_id", "matchup_id", "starters",
         points.alias("players_points"), FETCHED,
     )
 
 
+def latest_lineups(lineups: DataFrame) -> DataFrame:
+    """The latest fetch of each league's week, which replaces earlier ones; columns stay as they are."""
+    return latest_fetch(lineups, ["league_id", "week"], ["league_id", "week", "roster_id"])
+
+
+def read_lineups(lineups: DataFrame) -> DataFrame:
+    """Weekly lineups: the latest fetch of each league's week."""
+    return latest_lineups(typed_lineups(lineups))
+
+
 def read_transactions(transactions: DataFrame) -> DataFrame:
     """The latest fetched version of each transaction, every type, status and week."""
     latest = latest_version(transactions, ["transaction_id"])

@@ -84,8 +84,8 @@ class Warehouse:
         """
         keys = (keys,) if isinstance(keys, str) else tuple(keys)
         name = self.qualified(table)
-        # one task writes each partition, so a partition gets one file, not one per task
-        batch = batch.repartition(*keys)
+        # few tasks write each partition, so it gets few files; large ones are split by size
+        batch = batch.hint("rebalance", *keys)
         if not self.exists(table):
             batch.write.partitionBy(*keys).saveAsTable(name)
             return
