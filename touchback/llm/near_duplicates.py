@@ -194,16 +194,23 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     stars = stored(stars, "stars")
     clusters = components(stars).withColumnRenamed("component", "cluster")
 
-    def with_texts(ids: DataFrame) -> DataFrame:
-        """The texts of ``ids``, by the same exchange of all texts at every size."""
-        return source.join(ids.distinct().hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Candidates that share a band key but no cluster.
+    apart = members.join(clusters, members.doc_id == clusters.node, "left").select("band", "doc_id", F.coalesce("cluster", "doc_id").alias("cluster"))
+    mixed = apart.groupBy("band").agg((F.min("cluster") < F.max("cluster")).alias("mixed")).where("mixed").select("band")
+    apart = stored(apart.join(mixed, "band", "left_semi").join(nodes, "doc_id"), "apart")
+    a, b = apart.alias("a"), apart.alias("b")
+    rest = stored(a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.cluster") != F.col("b.cluster"))
+                         & (F.col("a.doc_id") > F.col("b.doc_id")) & _promising(percent))
+                  .select(F.col("a.doc_id").alias("high"), F.col("b.doc_id").alias("low")).distinct(), "rest")
 
     def confirmed(pairs: DataFrame, known: DataFrame) -> DataFrame:
         full = (pairs.join(known.select(F.col("doc_id").alias("low"), F.col("text").alias("low_text")), "low")
                 .join(known.select(F.col("doc_id").alias("high"), F.col("text").alias("high_text")), "high"))
         return full.select("high", "low", "high_text", "low_text").mapInArrow(_confirmed(words, percent), "high long, low long")
 
-    known = stored(with_texts(clusters.select(F.col("node").alias("doc_id"))), "texts")
+    # All texts are exchanged once, in the same way at every size, and the few that matter are kept.
+    ids = clusters.select(F.col("node").alias("doc_id")).unionByName(rest.select(F.explode(F.array("high", "low")).alias("doc_id")))
+    known = stored(source.join(ids.distinct().hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
     links = stored(confirmed(stars.where("promising"), known), "links")
     joined = components(links)
 
@@ -222,18 +229,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     late = (placed.join(pairs, ["cluster", "block"]).join(known, "doc_id").select("cluster", "pair", "doc_id", "component", "text")
             .groupBy("cluster", "pair").applyInArrow(_block_links(words, percent), "high long, low long"))
 
-    # Candidates that share a band key but no cluster.
-    apart = members.join(clusters, members.doc_id == clusters.node, "left").select("band", "doc_id", F.coalesce("cluster", "doc_id").alias("cluster"))
-    mixed = apart.groupBy("band").agg((F.min("cluster") < F.max("cluster")).alias("mixed")).where("mixed").select("band")
-    apart = stored(apart.join(mixed, "band", "left_semi").join(nodes, "doc_id"), "apart")
-    a, b = apart.alias("a"), apart.alias("b")
-    rest = stored(a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.cluster") != F.col("b.cluster"))
-                         & (F.col("a.doc_id") > F.col("b.doc_id")) & _promising(percent))
-                  .select(F.col("a.doc_id").alias("high"), F.col("b.doc_id").alias("low")).distinct(), "rest")
-    links = links.unionByName(late)
-    if not rest.isEmpty():
-        links = links.unionByName(confirmed(rest, with_texts(rest.select(F.explode(F.array("high", "low")).alias("doc_id")))))
-    joined = components(links)
+    late_links = late.unionByName(confirmed(rest, known))
+    joined = components(links.unionByName(late_links))
 
     found = (firsts.select(*sets, F.col("doc_id").alias("node"))
              .join(joined, "node", "left").select(*sets, F.coalesce("component", "node").alias("component_id")))
