@@ -109,6 +109,19 @@ class Neighbours:
     def score(self, vote: np.ndarray | float) -> np.ndarray | float:
         return 1 / (1 + np.exp(-np.clip(self.fit[0] + self.fit[1] * vote, -30, 30)))
 
+    def judged(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[list[dict]]]:
+        """Score and nearest examples of every text of a slice."""
+        text, terms, counts, n_words = self.vocabulary.counts(data, offsets)
+        votes, near = np.zeros(len(n_words)), [[] for _ in n_words]
+        cuts = np.flatnonzero(np.diff(text, prepend=-1, append=-2)) if len(text) else np.zeros(1, np.int64)
+        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+            own = terms[low:high]
+            rows, scores = self.nearest(own, self.weights(own, counts[low:high], n_words[text[low]]))
+            votes[text[low]] = self.vote(rows, scores)
+            near[text[low]] = [{"doc_id": d, "similarity": s, "toxic": t} for d, s, t in zip(
+                self.ids[rows].tolist(), scores.tolist(), self.toxic[rows].tolist(), strict=True)]
+        return self.score(votes), near
+
 
 def _fitted(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Intercept and slope of a lightly regularised logistic regression of the label on the vote."""
@@ -220,29 +233,14 @@ def _scored(held: Broadcast):
     evidence = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.bool_())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: Neighbours = held.value
         for batch in batches:
             for first, data, offsets in texts.slices(batch.column(1)):
-                text, terms, counts, n_words = model.vocabulary.counts(data, offsets)
-                votes, near = np.zeros(len(n_words)), [[] for _ in n_words]
-                cuts = np.flatnonzero(np.diff(text, prepend=-1, append=-2)) if len(text) else np.zeros(1, np.int64)
-                for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-                    own = terms[low:high]
-                    rows, scores = model.nearest(own, model.weights(own, counts[low:high], n_words[text[low]]))
-                    votes[text[low]] = model.vote(rows, scores)
-                    near[text[low]] = [{"doc_id": d, "similarity": s, "toxic": t} for d, s, t in zip(
-                        model.ids[rows].tolist(), scores.tolist(), model.toxic[rows].tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(n_words)), pa.array(model.score(votes)), pa.array(near, evidence)],
-                                                 names=["row", "score", "evidence"])
+                scores, near = held.value.judged(data, offsets)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(scores)), pa.array(scores), pa.array(near, evidence)],
+                                                 names=["doc_id", "score", "evidence"])
     return run
 
 
-def _with_scores(documents: DataFrame, model: Neighbours, columns: list[str]) -> DataFrame:
-    frame = documents.select(F.struct(*columns).alias("row"), "text")
-    schema = frame.select("row", F.lit(0.0).alias("score"), F.expr("cast(array() as array<struct<doc_id:long,similarity:double,toxic:boolean>>)").alias("evidence")).schema
-    return frame.mapInArrow(_scored(documents.sparkSession.sparkContext.broadcast(model)), schema)
-
-
 def toxicity(documents: DataFrame, model: Neighbours) -> DataFrame:
     """Score every document: ``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from 0.7 on) and ``evidence``.
 
@@ -250,11 +248,19 @@ def toxicity(documents: DataFrame, model: Neighbours) -> DataFrame:
     text that shares no term with them, null and empty ones included, has none
     and gets the score of such examples.
     """
-    found = _with_scores(documents, model, ["doc_id"])
-    return found.select("row.doc_id", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    held = documents.sparkSession.sparkContext.broadcast(model)
+    found = documents.select("doc_id", "text").mapInArrow(
+        _scored(held), f"doc_id {kind}, score double, evidence array<struct<doc_id:long,similarity:double,toxic:boolean>>")
+    return found.select("doc_id", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence")
 
 
 def without_toxic(documents: DataFrame, model: Neighbours) -> DataFrame:
     """The documents that score below 0.7, in the same columns."""
-    found = _with_scores(documents, model, documents.columns)
-    return found.where(F.col("score") < TOXIC_FROM).select(*(F.col(f"row.`{c}`").alias(c) for c in documents.columns))
+    held = documents.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(held.value.judged(data, offsets)[0] for _, data, offsets in texts.slices(text))]))
+
+    return documents.where(score("text") < TOXIC_FROM)
