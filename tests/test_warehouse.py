@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
-from touchback.plans import jobs, loads
+from touchback.plans import jobs, loads, warehouse_jobs
 from touchback.plans.league import LeagueTables
+from touchback.sources import readers
 from touchback.sources.landed import Landed
 from touchback.sources.warehouse import Warehouse
 
@@ -76,3 +77,36 @@ def test_query_binds_parameters(spark, roots):
                           {"lid": "300027182818284590"}).first().n
     none = warehouse.query("SELECT count(*) AS n FROM members WHERE league_id = :lid", {"lid": "x' OR 1=1 --"}).first().n
     assert one > 0 and none == 0
+
+
+def test_query_over_current_tables(spark, roots):
+    got = warehouse_jobs.warehouse_query(
+        spark, roots["sf0.001"], "SELECT count(*) AS n, count(DISTINCT league_id) AS leagues FROM leagues WHERE status = :status", {"status": "complete"}).first()
+    assert got.n == got.leagues > 0
+    assert not spark.catalog.tableExists("leagues")
+
+
+def test_refresh_replaces_the_stored_catalog(spark, roots):
+    warehouse, root = Warehouse.fresh(spark), roots["sf0.001"]
+    warehouse.replace("players", spark.createDataFrame([("old", 1)], "player_id string, stale int"))
+    got = warehouse_jobs.players_refresh(spark, root, warehouse)
+    assert spark_rows(got) == spark_rows(jobs.read_players(spark, root)) and "stale" not in got.columns
+
+
+def test_a_catalog_landed_twice_keeps_one_row_per_player(spark, roots):
+    players = Landed(spark, roots["sf0.001"]).players
+    twice = players.unionByName(players)
+    assert spark_rows(readers.read_players(twice)) == spark_rows(readers.read_players(players))
+
+
+def test_a_dominant_league_is_written_in_several_files(spark):
+    rows = spark.range(400_000).selectExpr("if(id % 10 = 0, 'small', 'large') AS league_id", "uuid() AS value")
+    warehouse = Warehouse.fresh(spark)
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        warehouse.replace_partitions("rows", rows, rows.select("league_id").distinct())
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    files = [f for f in warehouse.read("rows").inputFiles() if "league_id=large" in f]
+    assert len(files) > 1 and warehouse.read("rows").count() == 400_000

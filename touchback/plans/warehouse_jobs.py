@@ -20,21 +20,23 @@ GROUP BY l.league_id, g.season
 """
 
 
-def publish_current(tables: LeagueTables, warehouse: Warehouse) -> None:
-    """Write the current version of each payload table to the warehouse."""
-    for name, frame in {
-        "leagues": tables.leagues, "members": tables.members, "rosters": tables.rosters,
-        "lineups": tables.lineups, "transactions": tables.raw_transactions, "players": tables.players,
-    }.items():
-        warehouse.replace(name, frame)
-
-
 def warehouse_query(spark: SparkSession, root: str, sql: str = EXAMPLE_QUERY,
                     args: dict | None = None) -> DataFrame:
-    """Run caller SQL with bound parameters over freshly published warehouse tables."""
-    warehouse = Warehouse.fresh(spark)
-    publish_current(LeagueTables.at(spark, root), warehouse)
-    return warehouse.query(sql, args if args is not None else {"first_week": 1, "status": "complete"})
+    """Run caller SQL with bound parameters over the current version of each payload table.
+
+    The tables are views for as long as the SQL is resolved: nothing is copied,
+    and only the columns and tables that the question names are read.
+    """
+    tables = LeagueTables.at(spark, root)
+    views = {"leagues": tables.leagues, "members": tables.members, "rosters": tables.rosters,
+             "lineups": tables.lineups, "transactions": tables.raw_transactions, "players": tables.players}
+    for name, frame in views.items():
+        frame.createOrReplaceTempView(name)
+    try:
+        return spark.sql(sql, args=args if args is not None else {"first_week": 1, "status": "complete"})
+    finally:
+        for name in views:
+            spark.catalog.dropTempView(name)
 
 
 def append_table(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +75,6 @@ def drop_table(spark: SparkSession, root: str) -> DataFrame:
                                                           F.col("rows")).alias("rows"))
 
 
-def players_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the stored player catalog from the players payload."""
-    warehouse = Warehouse.fresh(spark)
-    return refresh_players(Landed(spark, root).players, warehouse)
+def players_refresh(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rebuild the player catalog of ``warehouse`` (a new one if not given) from the players payload."""
+    return refresh_players(Landed(spark, root).players, warehouse or Warehouse.fresh(spark))

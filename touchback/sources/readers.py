@@ -123,8 +123,8 @@ def read_transactions(transactions: DataFrame) -> DataFrame:
 
 
 def read_players(players: DataFrame) -> DataFrame:
-    """The player catalog with real NULLs for names that are missing in disguise."""
-    return players.select(
+    """The player catalog, one row per player, with real NULLs for names that are missing in disguise."""
+    return latest_version_by(players, ["player_id"], "updated_at").select(
         "player_id",
         missing_name("full_name").alias("full_name"),
         "position", "team", "status", "search_rank",

@@ -30,6 +30,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str = "league_warehouse", location: str | None = None):
         self.spark = spark
         self.database = _check(database)
+        self._snapshots: dict[str, str] = {}
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
 
@@ -134,7 +135,8 @@ class Warehouse:
 
         Each merge writes a new snapshot table and then repoints the table's
         view at it, so a batch becomes visible whole or not at all, and a
-        failed merge leaves the previous snapshot in place.  Merging the same
+        failed merge leaves the previous snapshot in place.  The snapshot that this
+        object wrote before is then dropped: read the table anew after a merge.  Merging the same
         batch again, or an older version after a newer one, changes nothing.
         """
         from touchback.sources.readers import latest_version_by
@@ -148,4 +150,8 @@ class Warehouse:
         merged = latest_version_by(combined, [key], version)
         merged.write.saveAsTable(self.qualified(snapshot))
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {self.qualified(snapshot)}")
+        superseded = self._snapshots.get(table)
+        self._snapshots[table] = snapshot
+        if superseded:
+            self.drop(superseded)
         return self.read(table)
