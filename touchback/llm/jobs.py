@@ -55,7 +55,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     known = F.filter("spans", lambda s: s["kind"] != "random")
-    counts = (F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS)
+    kinds = F.col("spans.kind")
+    counts = ((F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS)
     return found.select("doc_id", *counts, F.sha2(places(known), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
 
 

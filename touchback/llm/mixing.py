@@ -135,27 +135,22 @@ def _mixed(sized: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
     parts = F.transform(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block)), lambda b: F.struct(
         b.alias("block"), F.greatest(b * block - F.col("start"), F.lit(0)).alias("first"), F.greatest(F.col("start") - b * block, F.lit(0)).alias("at"),
         (F.least((b + 1) * block, F.col("start") + F.col("size")) - F.greatest(b * block, F.col("start"))).alias("words")))
-    laid = laid.withColumn("parts", parts)
     if with_text:
-        laid = laid.withColumn("parts", F.arrays_zip("parts", _cut("text", "parts.first").alias("text")))
-        pieces = laid.select("doc_id", "number", F.explode("parts").alias("p")).select("doc_id", "number", "p.parts.*", "p.text")
-    else:
-        pieces = laid.select("doc_id", "number", F.explode("parts").alias("p")).select("doc_id", "number", "p.*")
-
-    blocks = (laid.select("number", F.explode("parts" if not with_text else "parts.parts").alias("p"))
-              .where("p.at = 0").select("number", "p.block").join(targets, "number"))
-    blocks = blocks.withColumn("rank", _permuted("block", "blocks", "key"))
+        parts = F.arrays_zip(parts.alias("part"), _cut("text", parts["first"]).alias("text"))
+    plan = ("source", "blocks", "short", "short_rank", "key", "passes", "rest", "drawn_before", "all_drawn")
+    pieces = laid.select("doc_id", *plan, F.explode(parts).alias("p")).select("doc_id", *plan, *(["p.part.*", "p.text"] if with_text else ["p.*"]))
+
+    # Each piece follows its block through the source's permutation to the block's places in the mixture.
+    pieces = pieces.withColumn("rank", _permuted("block", "blocks", "key"))
     length = block - F.when(F.col("block") == F.col("blocks") - 1, F.col("short")).otherwise(0)
     before = F.col("rank") * block - F.when(F.col("rank") > F.col("short_rank"), F.col("short")).otherwise(0)
-    draws = (blocks.withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), "passes")))
-             .withColumn("limit", F.when(F.col("turn") < F.col("passes"), length).otherwise(F.least(length, F.col("rest") - before)))
-             .where("limit > 0")
-             .withColumn("draw", F.col("drawn_before") + F.col("turn") * F.col("blocks")
-                         + F.when(F.col("turn") < F.col("passes"), F.col("block")).otherwise(F.col("rank")))
+    whole = F.col("turn") < F.col("passes")
+    taken = (pieces.withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), "passes")))
+             .withColumn("limit", F.when(whole, length).otherwise(F.least(length, F.col("rest") - before))).where("at < limit")
+             .withColumn("draw", F.col("drawn_before") + F.col("turn") * F.col("blocks") + F.when(whole, F.col("block")).otherwise(F.col("rank")))
              .withColumn("place", _permuted("draw", "all_drawn", F.lit(seed).cast("long")))
-             .select("number", "source", "block", "limit", F.floor(F.col("place") / SHARD_BLOCKS).alias("shard"),
-                     (F.col("place") % SHARD_BLOCKS).alias("slot")))
-    taken = pieces.join(draws, ["number", "block"]).where("at < limit").withColumn("uncut", F.col("words"))
+             .withColumn("shard", F.floor(F.col("place") / SHARD_BLOCKS)).withColumn("slot", F.col("place") % SHARD_BLOCKS)
+             .withColumn("uncut", F.col("words")))
     taken = taken.withColumn("words", F.least("words", F.col("limit") - F.col("at")))
     columns = ["doc_id", "source", "shard", "slot", "at", "words"]
     if with_text:
