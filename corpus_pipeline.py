@@ -12,20 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from touchback.llm import decontamination, mixing, near_duplicates, secrets, toxicity
 from touchback.llm.tables import stored
 
+#: Documents that go to a Python worker at once; whole texts are long, and workers live through all stages.
+BATCH_DOCUMENTS = 1000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCUMENTS)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that score as toxic by their nearest labelled examples."""
+    _small_batches(spark)
     return toxicity.without_toxic(docs, toxicity.fit(docs, spark.read.parquet(f"{root}/labels.parquet")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group with 80 % of their five-word shingles in common."""
+    _small_batches(spark)
     others = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut benchmark passages out of the texts; drop documents that consist mostly of them."""
+    _small_batches(spark)
     return decontamination.decontaminated(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
 
 
@@ -36,6 +46,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Mix the sources by weight into blocks of equal length."""
+    _small_batches(spark)
     return mixing.mixed_blocks(docs)
 
 
