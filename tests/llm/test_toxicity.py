@@ -34,6 +34,15 @@ def test_held_out_rows_are_judged_right(corpus):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if not r.predicted}
 
 
+def test_clean_text_around_does_not_hide_a_toxic_passage(corpus, documents, prose):
+    model = fit(*corpus)
+    rude = " ".join(f"{word} {prose(i, 5)}" for i, word in enumerate(RUDE * 2))
+    texts = [rude, prose(1, 5000) + " " + rude, rude + " " + prose(2, 5000), prose(3, 550) + " " + rude + " " + prose(4, 20_000), prose(5, 20_000)]
+    found = {r.doc_id: r for r in toxicity(documents(texts), model).collect()}
+    assert [found[i].predicted for i in range(5)] == [1, 1, 1, 1, 0]
+    assert all(e.toxic for e in found[3].evidence[:3])
+
+
 def test_neighbours_are_exact(corpus):
     model = fit(*corpus)
     for row in range(0, len(model.ids), 7):

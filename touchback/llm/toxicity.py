@@ -7,6 +7,9 @@ examples lie in a block-max index: a block whose summed term maxima stay below
 the worst neighbour found so far is skipped, so the neighbours are exact.  Votes
 weighted by similarity become probabilities by a logistic fit on the examples
 themselves, each judged by the others.
+
+Long texts are judged passage by passage, and the worst passage decides: clean text
+around it cannot outweigh it.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ MOST_EXAMPLES = 8000
 MOST_TERMS = 1024
 NEIGHBOURS = 10
 BLOCK = 64
+#: Words from the start of one passage to the next; a passage has twice as many and overlaps both neighbours.
+PASSAGE_STEP = 300
 TOXIC_FROM = 0.7
 _BEGINNINGS = (4, 5, 6, 7, 8)
 
@@ -47,6 +52,14 @@ def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[list[tuple[np.ndarray
     return found, firsts
 
 
+def _passages(firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text and first word of every passage, and passages before each text; the last passage ends with its text."""
+    counts = np.maximum(1, -(-np.diff(firsts) // PASSAGE_STEP) - 1)
+    before = np.append(0, np.cumsum(counts))
+    text = np.repeat(np.arange(len(counts)), counts)
+    return text, firsts[text] + (np.arange(len(text)) - before[text]) * PASSAGE_STEP, before
+
+
 class _Vocabulary:
     """The kept terms, with a small table that settles most lookups."""
 
@@ -55,18 +68,38 @@ class _Vocabulary:
         self.table = np.zeros(1 << 18, bool)
         self.table[self.terms & np.uint64((1 << 18) - 1)] = True
 
-    def counts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Text, term number and count of all kept terms of a slice, and words of each text."""
+    def _places(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Word and term number of all kept terms of a slice, and words before each text."""
         found, firsts = _terms(data, offsets)
-        keys = [np.zeros(0, np.int64)]
+        places, numbers = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for hashes, words in found if len(self.terms) else []:
             near = np.flatnonzero(self.table[hashes & np.uint64((1 << 18) - 1)])
             at = np.minimum(np.searchsorted(self.terms, hashes[near]), len(self.terms) - 1)
             right = self.terms[at] == hashes[near]
-            text = np.searchsorted(firsts, words[near[right]], side="right") - 1
-            keys.append(text * len(self.terms) + at[right])
-        keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-        return keys // max(1, len(self.terms)), keys % max(1, len(self.terms)), counts, np.diff(firsts)
+            places.append(words[near[right]])
+            numbers.append(at[right])
+        return np.concatenate(places), np.concatenate(numbers), firsts
+
+    def _counted(self, groups: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        size = max(1, len(self.terms))
+        keys, counts = np.unique(groups * size + numbers, return_counts=True)
+        return keys // size, keys % size, counts
+
+    def counts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Text, term number and count of all kept terms of a slice, and words of each text."""
+        words, numbers, firsts = self._places(data, offsets)
+        return *self._counted(np.searchsorted(firsts, words, side="right") - 1, numbers), np.diff(firsts)
+
+    def passage_counts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Passage, term number and count of all kept terms of a slice, and words and text of each passage."""
+        words, numbers, firsts = self._places(data, offsets)
+        text, starts, before = _passages(firsts)
+        of = np.searchsorted(firsts, words, side="right") - 1
+        later = before[of] + (words - firsts[of]) // PASSAGE_STEP
+        begun, going = later < before[of + 1], later > before[of]
+        groups = np.concatenate([later[begun], later[going] - 1])
+        sizes = np.minimum(2 * PASSAGE_STEP, firsts[text + 1] - starts)
+        return *self._counted(groups, np.concatenate([numbers[begun], numbers[going]])), sizes, text
 
 
 @dataclass
@@ -110,16 +143,19 @@ class Neighbours:
         return 1 / (1 + np.exp(-np.clip(self.fit[0] + self.fit[1] * vote, -30, 30)))
 
     def judged(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[list[dict]]]:
-        """Score and nearest examples of every text of a slice."""
-        text, terms, counts, n_words = self.vocabulary.counts(data, offsets)
-        votes, near = np.zeros(len(n_words)), [[] for _ in n_words]
-        cuts = np.flatnonzero(np.diff(text, prepend=-1, append=-2)) if len(text) else np.zeros(1, np.int64)
+        """Score and nearest examples of the worst passage of every text of a slice."""
+        passage, terms, counts, n_words, text = self.vocabulary.passage_counts(data, offsets)
+        votes, best = np.zeros(len(offsets) - 1), {}
+        cuts = np.flatnonzero(np.diff(passage, prepend=-1, append=-2)) if len(passage) else np.zeros(1, np.int64)
         for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-            own = terms[low:high]
-            rows, scores = self.nearest(own, self.weights(own, counts[low:high], n_words[text[low]]))
-            votes[text[low]] = self.vote(rows, scores)
-            near[text[low]] = [{"doc_id": d, "similarity": s, "toxic": t} for d, s, t in zip(
-                self.ids[rows].tolist(), scores.tolist(), self.toxic[rows].tolist(), strict=True)]
+            own, of = terms[low:high], int(text[passage[low]])
+            rows, scores = self.nearest(own, self.weights(own, counts[low:high], n_words[passage[low]]))
+            vote = self.vote(rows, scores)
+            if len(rows) and (of not in best or vote > votes[of]):
+                votes[of], best[of] = vote, (rows, scores)
+        near = [[{"doc_id": d, "similarity": s, "toxic": t} for d, s, t in zip(
+            self.ids[rows].tolist(), scores.tolist(), self.toxic[rows].tolist(), strict=True)]
+            for rows, scores in (best.get(of, (np.zeros(0, np.int64), np.zeros(0))) for of in range(len(votes)))]
         return self.score(votes), near
 
 
@@ -244,7 +280,8 @@ def _scored(held: Broadcast):
 def toxicity(documents: DataFrame, model: Neighbours) -> DataFrame:
     """Score every document: ``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from 0.7 on) and ``evidence``.
 
-    The evidence lists the nearest examples with their similarity and label.  A
+    A long text has the score of its worst passage.  The evidence lists the
+    nearest examples of that passage with their similarity and label.  A
     text that shares no term with them, null and empty ones included, has none
     and gets the score of such examples.
     """
