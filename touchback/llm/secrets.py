@@ -32,11 +32,15 @@ _ENCODINGS = (
     (r"^[0-9a-f]+$", "0123456789abcdef", 0.6, 0.25),
     (r"^[0-9A-F]+$", "0123456789ABCDEF", 0.6, 0.25),
     (r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 1.1, 0.1),
+    (r"^(?=.*[a-z])(?=.*[0-9])[a-z0-9]+$", "abcdefghijklmnopqrstuvwxyz0123456789", 1.0, 0.1),
+    (r"^(?=.*[A-Z])(?=.*[0-9])[A-Z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 1.0, 0.1),
     (r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).*[-_]", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", 1.2, 0.45),
     (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 1.2, 0.45),
 )
-#: Strings in which one of these encodings is likely: hex, base32, or capitals, small letters and digits together.
-_ENCODED = r"^[0-9a-f]+$|^[0-9A-F]+$|^[A-Z2-7]+$|^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"
+#: Strings in which one of these encodings is likely: the first five, or capitals, small letters and digits together.
+_ENCODED = "|".join([*(encoding[0] for encoding in _ENCODINGS[:5]), r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"])
+#: Parts of strings that are also tested by themselves, such as a key behind ``id=`` or in a path.
+_PART = r"[a-z0-9]{20,}|[A-Z0-9]{20,}"
 _SPANS = "array<struct<kind:int,start:int,end:int,value:string>>"
 
 
@@ -75,7 +79,12 @@ def _by_encoding(value: Column, pick: int) -> Column:
 
 def _tested(spans: Column) -> Column:
     """Each span with the probability that a structured string looks as random."""
-    read = F.transform(spans, lambda s: F.struct(s.alias("span"), F.rtrim(s["value"], F.lit("=")).alias("value")))
+    def parts(s: Column) -> Column:
+        whole = F.rtrim(s["value"], F.lit("="))
+        found = F.array_distinct(F.concat(F.array(whole), F.regexp_extract_all(whole, F.lit(_PART), F.lit(0))))
+        return F.transform(found, lambda value: F.struct(s.alias("span"), value.alias("value")))
+
+    read = F.flatten(F.transform(spans, parts))
     encoded = F.filter(read, lambda s: (F.length(s["value"]) >= 16) & F.regexp_like(s["value"], F.lit(_ENCODED)))
     known = F.transform(encoded, lambda s: F.struct(
         s["span"].alias("span"), s["value"].alias("value"), F.length(s["value"]).cast("double").alias("n"), F.split(s["value"], "").alias("signs"),
@@ -111,7 +120,7 @@ def _discoveries(tested: Column) -> Column:
     weighed = F.transform(tested, lambda s: F.struct((s["chance"] * lengths / F.size(tested) / s["n"]).alias("chance"), s["span"].alias("span")))
     order = F.sort_array(F.transform(weighed, lambda s: s["chance"]))
     bound = F.array_max(F.transform(order, lambda c, i: F.when(c <= FALSE_SHARE * (i + 1) / F.size(order), c).otherwise(F.lit(-1.0))))
-    return F.transform(F.filter(weighed, lambda s: s["chance"] <= bound), lambda s: s["span"])
+    return F.array_distinct(F.transform(F.filter(weighed, lambda s: s["chance"] <= bound), lambda s: s["span"]))
 
 
 def _with_spans(documents: DataFrame, columns: list[str]) -> DataFrame:
