@@ -1,5 +1,7 @@
 import random
+from itertools import product
 
+import numpy as np
 import pytest
 
 from touchback.llm.toxicity import fit, toxicity, without_toxic
@@ -45,14 +47,25 @@ def test_clean_text_around_does_not_hide_a_toxic_passage(corpus, documents, pros
 
 def test_neighbours_are_exact(corpus):
     model = fit(*corpus)
+    index, n_terms = model.index, len(model.vocabulary.terms)
+    vectors = np.zeros((len(model.ids), n_terms))
+    vectors[index.rows, np.repeat(np.arange(n_terms), np.diff(index.postings[index.firsts]))] = index.weights
     for row in range(0, len(model.ids), 7):
-        terms = model.vectors[row].nonzero()[0]
-        weights = model.vectors[row, terms]
-        scores = model.vectors[:, terms] @ weights
+        terms = vectors[row].nonzero()[0]
+        weights = vectors[row, terms]
+        scores = vectors[:, terms] @ weights
         want = sorted(range(len(scores)), key=lambda i: (-scores[i], i))[:10]
         assert model.nearest(terms, weights)[1] == pytest.approx(scores[want])
 
 
+def test_every_one_of_many_insults_counts(spark, documents, prose):
+    rude = ["".join(letters) for letters in product("fghjklpq", repeat=4)][::3]  # invented insults
+    toxic = [" ".join(word for i, word in enumerate(rude) if (i + k) % 20 == 0) for k in range(20)] * 12
+    table = documents([*toxic, *(prose(i, 20) for i in range(480))])
+    model = fit(table, spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(toxic) + 480)], "doc_id long, toxic int"))
+    assert toxicity(documents(rude), model).where("size(evidence) = 0").count() == 0
+
+
 def test_without_labels_or_documents(spark, documents):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r.predicted for r in toxicity(documents(["a", None]), fit(documents(["a", None]), none)).collect()] == [0, 0]

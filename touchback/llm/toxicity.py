@@ -3,7 +3,7 @@
 Terms are words and word beginnings.  The examples choose the terms that go with
 the label; term frequencies are then counted over all documents.  All other words
 of a text only add to its length, as words that no example shares would.  The
-examples lie in a block-max index: a block whose summed term maxima stay below
+examples lie in a sparse block-max index: a block whose summed term maxima stay below
 the worst neighbour found so far is skipped, so the neighbours are exact.  Votes
 weighted by similarity become probabilities by a logistic fit on the examples
 themselves, each judged by the others.
@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from touchback.llm import texts
 from touchback.llm.tables import stored
 
-#: Labelled documents that the model is fitted on, chosen by hash, and terms that it keeps.
+#: Labelled documents that the model is fitted on, chosen by hash.
 MOST_EXAMPLES = 8000
-MOST_TERMS = 1024
 NEIGHBOURS = 10
-BLOCK = 64
+#: Examples in a block, and most promising blocks that are looked at before any is skipped.
+BLOCK, FIRST_BLOCKS = 64, 8
 #: Words from the start of one passage to the next; a passage has twice as many and overlaps both neighbours.
 PASSAGE_STEP = 300
 TOXIC_FROM = 0.7
@@ -102,16 +102,38 @@ class _Vocabulary:
         return *self._counted(groups, np.concatenate([numbers[begun], numbers[going]])), sizes, text
 
 
+def _ranges(lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each low up to its high, and which pair each comes from."""
+    sizes = highs - lows
+    of = np.repeat(np.arange(len(lows)), sizes)
+    return np.arange(len(of)) + (lows - np.cumsum(sizes) + sizes)[of], of
+
+
+class _Index:
+    """Example weights by term, then block, then row, with the greatest weight of each term in each block."""
+
+    def __init__(self, terms: list[np.ndarray], weights: list[np.ndarray], n_terms: int) -> None:
+        rows = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
+        flat = np.concatenate([np.zeros(0, np.int64), *terms])
+        order = np.lexsort((rows, flat))
+        self.rows, self.weights, flat = rows[order], np.concatenate([np.zeros(0), *weights])[order], flat[order]
+        begins = np.flatnonzero(np.diff(flat, prepend=-1) | np.diff(self.rows // BLOCK, prepend=-1))
+        self.postings = np.append(begins, len(flat))
+        self.blocks = self.rows[begins] // BLOCK
+        self.maxima = np.maximum.reduceat(self.weights, begins) if len(begins) else np.zeros(0)
+        self.firsts = np.searchsorted(flat[begins], np.arange(n_terms + 1))
+        self.size = len(terms)
+
+
 @dataclass
 class Neighbours:
-    """Labelled examples in blocks, and what turns their votes into a score."""
+    """Labelled examples in an index, and what turns their votes into a score."""
 
     vocabulary: _Vocabulary
     rarity: np.ndarray
-    vectors: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    maxima: np.ndarray
+    index: _Index | None = None
     fit: tuple[float, float] = (0.0, 0.0)
 
     def weights(self, terms: np.ndarray, counts: np.ndarray, n_words: int) -> np.ndarray:
@@ -120,17 +142,24 @@ class Neighbours:
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Row and cosine of the nearest examples, most similar first, ties to the smaller row."""
-        bounds = weights @ self.maxima[terms]
+        index = self.index
+        entries, of = _ranges(index.firsts[terms], index.firsts[terms + 1])
+        blocks = index.blocks[entries]
+        bounds = np.bincount(blocks, weights[of] * index.maxima[entries], minlength=-(-index.size // BLOCK))
+        order = np.argsort(-bounds, kind="stable")
         rows, scores, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or bounds[block] < least - 1e-12:
+        for some in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+            looked_at = np.zeros(len(bounds), bool)
+            looked_at[some] = (bounds[some] > 0) & (bounds[some] >= least - 1e-12)
+            own = np.flatnonzero(looked_at[blocks])
+            if not len(own):
                 break
-            low = block * BLOCK
-            own = self.vectors[low:low + BLOCK, terms] @ weights
-            if 0 <= without - low < len(own):
-                own[without - low] = 0
-            near = np.flatnonzero(own > 0)
-            rows, scores = np.concatenate([rows, near + low]), np.concatenate([scores, own[near]])
+            at, entry = _ranges(index.postings[entries[own]], index.postings[entries[own] + 1])
+            sums = np.bincount(index.rows[at], weights[of[own]][entry] * index.weights[at], minlength=index.size)
+            if without >= 0:
+                sums[without] = 0
+            near = np.flatnonzero(sums > 0)
+            rows, scores = np.concatenate([rows, near]), np.concatenate([scores, sums[near]])
             best = np.lexsort((rows, -scores))[:NEIGHBOURS]
             rows, scores = rows[best], scores[best]
             least = scores[-1] if len(scores) == NEIGHBOURS else 0.0
@@ -239,7 +268,7 @@ def fit(documents: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMP
     terms = stored(terms.where("a + b > 1").withColumn("association", 2 * (part("a", toxic) + part("b", other))), "terms")
     # Of the terms that have nothing to do with the label, about one in all passes this bound by chance.
     least = 2 * float(np.log(max(terms.count(), 1)))
-    kept = terms.where(F.col("association") >= least).orderBy(F.desc("association"), "term").limit(MOST_TERMS).select("term").collect()
+    kept = terms.where(F.col("association") >= least).select("term").collect()
     vocabulary = _Vocabulary(np.array([r.term for r in kept], np.int64).view(np.uint64))
 
     held = spark.sparkContext.broadcast(vocabulary)
@@ -254,12 +283,11 @@ def fit(documents: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMP
     filled = rows[rows.terms.str.len() > 0].copy()
     filled["lead"] = [t[np.argmax(c * rarity[t])] for t, c in zip(filled.terms, filled.counts, strict=True)]
     filled = filled.sort_values(["lead", "toxic", "doc_id"], ignore_index=True)
-    vectors = np.zeros((len(filled), len(vocabulary.terms)))
-    model = Neighbours(vocabulary, rarity, vectors, filled.doc_id.to_numpy(np.int64), filled.toxic.to_numpy(np.int64) > 0, np.zeros((0, 0)))
-    for i, row in enumerate(filled.itertuples()):
-        vectors[i, row.terms] = model.weights(row.terms, row.counts, row.n_words)
-    model.maxima = np.stack([vectors[k:k + BLOCK].max(axis=0) for k in range(0, len(filled), BLOCK)], axis=1) if len(filled) else np.zeros((len(vocabulary.terms), 0))
-    votes = [model.vote(*model.nearest(r.terms, vectors[i, r.terms], without=i)) for i, r in enumerate(filled.itertuples())]
+    model = Neighbours(vocabulary, rarity, filled.doc_id.to_numpy(np.int64), filled.toxic.to_numpy(np.int64) > 0)
+    numbers = [np.asarray(terms, np.int64) for terms in filled.terms]
+    vectors = [model.weights(*row) for row in zip(numbers, filled.counts, filled.n_words, strict=True)]
+    model.index = _Index(numbers, vectors, len(vocabulary.terms))
+    votes = [model.vote(*model.nearest(terms, own, without=i)) for i, (terms, own) in enumerate(zip(numbers, vectors, strict=True))]
     blank = rows[rows.terms.str.len() == 0].toxic.to_numpy(float)
     model.fit = _fitted(np.concatenate([votes, np.zeros(len(blank))]), np.concatenate([model.toxic.astype(float), blank]))
     return model
