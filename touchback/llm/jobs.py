@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchback.llm import decontamination, language, mixing, repeats, secrets, toxicity, url_filter, vector_search
+from touchback.llm import clustering, decontamination, language, mixing, repeats, secrets, toxicity, url_filter, vector_search, whitening
 from touchback.llm import near_duplicates as near
+from touchback.llm.tables import stored
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -80,3 +83,25 @@ URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which pages to allow or block by their URLs."""
     return url_filter.judged(_table(spark, root, "pages"), URL_RULES, url_filter.train(url_filter.sample_labels()))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of the vectors with 64 components, and how far their members lie from the centroids."""
+    weights = vector_search.integer_weights(_table(spark, root, "embeddings"), 1024).where(F.size("weights") == 64)
+    found, centroids = clustering.clustered(weights, clusters=8, rounds=10)
+    found = stored(found, "clusters")
+    spread = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    digest = F.get(F.lit(digests), F.col("cluster")) if digests else F.lit("")
+    return found.join(spread, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", spread.select(
+        F.sum("cluster_inertia")).scalar().alias("inertia"), digest.alias("centroid_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The vectors' 32 strongest components, each with variance 1: one row per vector and component."""
+    weights = vector_search.integer_weights(_table(spark, root, "embeddings"), 64)
+    rows, fit = whitening.whitened(weights.withColumn("weights", F.transform("weights", lambda x: x + 1_000_000)), components=32)
+    explained = F.get(F.lit(fit.explained), F.col("place")) if fit.explained else F.lit(0.0)
+    return rows.select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+        explained.alias("explained"), F.lit(fit.identity_error).alias("identity_error"))
