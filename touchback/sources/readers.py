@@ -25,12 +25,13 @@ def latest_fetch(df: DataFrame, fetch_group: Sequence[str], row_key: Sequence[st
     """Rows of each ``fetch_group``'s latest fetch, one per ``row_key``.
 
     A fetch replaces its group's earlier fetches whole: rows present only in an
-    older fetch are dropped.  Identical copies of a row collapse.
+    older fetch are dropped.  Identical copies of a row collapse.  Columns keep
+    their order.
     """
     fetch_group = list(fetch_group)
     newest = df.groupBy(*fetch_group).agg(F.max(FETCHED).alias(FETCHED))
     current = df.join(newest, on=[*fetch_group, FETCHED], how="left_semi")
-    return current.dropDuplicates(list(row_key))
+    return current.dropDuplicates(list(row_key)).select(*df.columns)
 
 
 def latest_version(df: DataFrame, key: Sequence[str]) -> DataFrame:
