@@ -7,6 +7,7 @@ import json
 from decimal import Decimal
 
 from touchback.operators import analytics as an
+from touchback.operators import weeks as wk
 from touchback.plans.league import LeagueTables
 from touchback.sources import payload_files as pf
 from touchback.sources import readers as rd
@@ -68,16 +69,60 @@ def test_json_landing_round_trip(spark, tmp_path):
     assert names == {"102": "Pat Example", "201": None}
 
 
+def _weekly(root, week, name, body):
+    path = root / "matchups" / f"league_id={LEAGUE}" / f"week={week}" / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(body)
+
+
+def test_broken_bodies_are_set_aside_and_only_new_files_land(spark, tmp_path):
+    source, landed = tmp_path / "json", str(tmp_path / "landed")
+    _land_json(source)
+    # deliberately damaged for the test: cut off, text where a number belongs, no list at all
+    damaged = {3: '[{"roster_id": 1, "players_points": {"101": 4', 4: '[{"roster_id": "first"}]', 5: '{"error": "try again"}'}
+    for week, body in damaged.items():
+        _weekly(source, week, "m.json", body)
+    first = pf.land_payloads(spark, str(source), landed).collect()
+    assert {r.week: r.body for r in first} == damaged
+    assert {(r.payload, r.league_id) for r in first} == {("lineups", LEAGUE)} and all(r.path.endswith("m.json") for r in first)
+    lineups = spark.read.parquet(f"{landed}/lineups.parquet")
+    assert {(r.week, r.roster_id) for r in lineups.collect()} == {(1, 1), (1, 2), (2, 1), (2, 2)}
+
+    _weekly(source, 3, "again.json", '[{"roster_id": 1, "players_points": {"101": 4.25, "102": null}}, {"roster_id": 2}]')
+    assert len(pf.land_payloads(spark, str(source), landed).collect()) == len(damaged)
+    assert spark.read.parquet(f"{landed}/lineups.parquet").count() == 6  # the first four were not read again
+    current = rd.read_lineups(spark.read.parquet(f"{landed}/lineups.parquet"))
+    report = {r.week: (r.broken, r.teams, r.points) for r in wk.landing_report(current, pf.quarantined(spark, landed)).collect()}
+    assert report == {1: (False, 2, Decimal("74.50")), 2: (False, 2, Decimal("38.50")), 3: (False, 2, Decimal("4.25")),
+                      4: (True, 0, Decimal(0)), 5: (True, 0, Decimal(0))}
+
+
+def test_fields_that_nobody_declared_can_be_queried(spark, tmp_path):
+    source, landed = tmp_path / "json", str(tmp_path / "landed")
+    _land_json(source)
+    _write(source / "players" / "later.json", {"102": {
+        "player_id": "102", "full_name": "Pat Example", "shoe.size": 46.5, "nick names": ["P", None, {"since": 2020}], "rookie": False, "coach": None, "motto": ""}})
+    pf.land_payloads(spark, str(source), landed)
+    tables = LeagueTables.at(spark, landed)
+    found = {(r.payload, r.id, r.field): (r.value, r.nested and json.loads(r.nested)) for r in tables.payload_fields.collect()}
+    player = {field: value for (payload, key, field), value in found.items() if (payload, key) == ("players", "102")}
+    assert player == {"full_name": ("Pat Example", None), "shoe.size": ("46.5", None), "rookie": ("false", None), "motto": ("", None),
+                      "nick names": (None, ["P", None, {"since": 2020}])}
+    assert found["players", "201", "full_name"] == ("nan", None)
+    assert found["transactions", "22", "settings"] == (None, {"waiver_bid": 11})
+    size = tables.landed.players.selectExpr("try_variant_get(payload, '$[\"shoe.size\"]', 'double') AS size").where("size is not null")
+    assert [r["size"] for r in size.collect()] == [46.5]
+
+
 def test_csv_files(spark, tmp_path):
     # made-up placements; 'NA' marks a missing id and payout
     (tmp_path / "past.csv").write_text(
         "season,year,placement,username,user_id,payout\n"
         "S1,2021,1,birch,500000000000000002,100\nS1,2021,4,cedar,NA,NA\n")
     (tmp_path / "prizes.csv").write_text(
-        "Placement,scenario_1,scenario_2,scenario_3\n1,321.43,246.43,294.64\n2,214.29,164.29,196.43\n"
-        "3,64.29,49.29,58.93\nBonus,0.00,140.00,50.00\nTotal,600.00,600.00,600.00\n")
+        "Placement,scenario_1,scenario_2,scenario_3\n1,90.50,80,70\n2,30,20.25,10\n3,5,4,3\nBonus,0,20,40\nTotal,125.50,124.25,123\n")
     past = pf.read_placements_csv(spark, str(tmp_path / "past.csv"), "past_placements").collect()
     assert past[0].user_id == "500000000000000002" and past[1].user_id is None and past[1].payout is None
     prizes = rd.read_prize_table(pf.read_prize_table_csv(spark, str(tmp_path / "prizes.csv")))
     assert prizes.count() == 9
-    assert {(r.scenario, r.placement): r.prize for r in prizes.collect()}[("scenario_2", 1)] == Decimal("246.43")
+    assert {(r.scenario, r.placement): r.prize for r in prizes.collect()}[("scenario_2", 1)] == Decimal("80.00")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchback.schemas import TOTAL_POINTS
+
 LEAGUE_PAYLOADS = ("league", "users", "rosters", "state")
 WEEKLY_PAYLOADS = ("matchups", "transactions")
 
@@ -65,3 +67,19 @@ def payload_gaps(manifest: DataFrame, leagues: DataFrame, members: DataFrame, ro
     missing = wanted.join(landed, on=["league_id", "payload", "wk"], how="left_anti")
     # the state payload is never in ``landed``; keep it only when no snapshot exists
     return missing.select("league_id", "payload", "week")
+
+
+def landing_report(lineups: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """What landed of every league's week: whether its latest fetch was ``broken``, its ``teams`` and all their ``points``.
+
+    ``lineups`` are current lineups with exact points, bench included; a week of which
+    nothing could be read has 0 teams and 0 points.
+    """
+    keys = ["league_id", "week"]
+    week_points = F.aggregate("players_points", F.lit(0).cast(TOTAL_POINTS), lambda total, p: (
+        total + F.coalesce(p["points"], F.lit(0))).cast(TOTAL_POINTS))
+    read = lineups.groupBy(*keys).agg(F.count("*").alias("teams"), F.sum(week_points).alias("points"), F.max("fetched_at").alias("read_at"))
+    failed = quarantine.where("payload = 'lineups'").groupBy(*keys).agg(F.max("fetched_at").alias("failed_at"))
+    return read.join(failed, keys, "full").select(
+        *keys, F.coalesce(F.col("failed_at") > F.col("read_at"), F.col("failed_at").isNotNull()).alias("broken"),
+        F.coalesce("teams", F.lit(0)).cast("bigint").alias("teams"), F.coalesce("points", F.lit(0)).cast(TOTAL_POINTS).alias("points"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from touchback.operators import league_tables as lt
 from touchback.operators import transactions as tr
+from touchback.operators.payload_fields import payload_fields
 from touchback.operators.weeks import completed_weeks
 from touchback.sources import readers as rd
 from touchback.sources.landed import Landed
@@ -63,6 +64,14 @@ class LeagueTables:
     def players(self) -> DataFrame:
         return rd.read_players(self.landed.players)
 
+    @cached_property
+    def payload_fields(self) -> DataFrame:
+        """Every field of the current players and transactions, declared or not."""
+        players = rd.latest_version_by(self.landed.players, ["player_id"], "updated_at")
+        transactions = rd.latest_version(self.landed.transactions, ["transaction_id"])
+        return payload_fields(players, "players", "player_id").unionByName(
+            payload_fields(transactions, "transactions", "transaction_id"))
+
     # built tables
     @cached_property
     def weeks(self) -> DataFrame:

@@ -14,6 +14,7 @@ TOTAL_POINTS = "DECIMAL(14,2)"
 MONEY = "DECIMAL(12,2)"
 TOTAL_MONEY = "DECIMAL(14,2)"
 
+# ``payload`` is the whole object as it arrived, undeclared fields included.
 LANDED = {
     "leagues": (
         "league_id STRING, previous_league_id STRING, name STRING, season STRING, "
@@ -45,14 +46,14 @@ LANDED = {
         "metadata ARRAY<STRUCT<key: STRING, value: STRING>>, "
         "settings STRUCT<waiver_bid: BIGINT, seq: INT, priority: INT>, "
         "waiver_budget ARRAY<STRUCT<sender: INT, receiver: INT, amount: BIGINT>>, "
-        "created TIMESTAMP, status_updated TIMESTAMP, fetched_at TIMESTAMP"
+        "created TIMESTAMP, status_updated TIMESTAMP, fetched_at TIMESTAMP, payload VARIANT"
     ),
     "players": (
         "player_id STRING, full_name STRING, first_name STRING, last_name STRING, "
         "position STRING, team STRING, status STRING, age INT, years_exp INT, "
         "fantasy_positions ARRAY<STRING>, search_rank INT, injury_status STRING, "
         "injury_notes STRING, college STRING, height STRING, weight STRING, "
-        "birth_date STRING, updated_at TIMESTAMP"
+        "birth_date STRING, updated_at TIMESTAMP, payload VARIANT"
     ),
     "final_placements": (
         "league_id STRING, year INT, placement INT, username STRING, user_id STRING, "
@@ -68,5 +69,8 @@ LANDED = {
     "schedule_rules": "league_id STRING, rule STRING, team_a STRING, team_b STRING, week INT",
 }
 
+# Response bodies that could not be read.
+QUARANTINE = "payload STRING, league_id STRING, week INT, path STRING, body STRING, fetched_at TIMESTAMP"
+
 # The prize scenarios are the value columns of the prize table.
 SCENARIOS = ("scenario_1", "scenario_2", "scenario_3")
