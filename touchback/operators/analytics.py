@@ -38,6 +38,26 @@ def standings(outcomes: DataFrame) -> DataFrame:
     return _standings(outcomes, {}).orderBy(F.col("wins").desc(), "user_id")
 
 
+def manager_totals(outcomes: DataFrame) -> DataFrame:
+    """Each manager's wins, losses and points in one league: all that standings need of its games."""
+    latest = F.struct("season", "week", "league_id")
+    return outcomes.groupBy("league_id", F.col("user_id_root").alias("user_id")).agg(
+        F.max_by("username_root", latest).alias("username"), F.max(latest).alias("latest"),
+        F.count_if(F.col("result") == "win").alias("wins"),
+        F.count_if(F.col("result") == "loss").alias("losses"),
+        F.sum("points_root").cast(TOTAL_POINTS).alias("points"), F.count("points_root").alias("scored"),
+    )
+
+
+def standings_from_totals(totals: DataFrame) -> DataFrame:
+    """``standings`` put together from the managers' totals of all leagues."""
+    points = F.sum("points").cast(TOTAL_POINTS)
+    return totals.groupBy("user_id").agg(
+        F.max_by("username", "latest").alias("username"), F.sum("wins").alias("wins"), F.sum("losses").alias("losses"),
+        points.alias("points"), (points.cast("double") / F.sum("scored")).alias("mean_points"),
+    ).orderBy(F.col("wins").desc(), "user_id")
+
+
 def standings_with_ties(matchup_rows: DataFrame) -> DataFrame:
     """All-time standings with ties (equal or missing scores) reported apart."""
     root, chal = F.col("points_root"), F.col("points_challenger")

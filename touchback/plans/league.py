@@ -21,11 +21,13 @@ from touchback.sources.landed import Landed
 class LeagueTables:
     """Current payloads and the tables built from them, for every league at once."""
 
-    def __init__(self, landed: Landed, starter_rule: str = "exact", lineups: DataFrame | None = None):
-        """``lineups`` replaces the landed lineups payload (for instance arrivals of a stream)."""
+    def __init__(self, landed: Landed, starter_rule: str = "exact", lineups: DataFrame | None = None,
+                 weeks: DataFrame | None = None):
+        """``lineups`` replaces the landed lineups payload (for instance arrivals of a stream), ``weeks`` the completed weeks."""
         self.landed = landed
         self.starter_rule = starter_rule
         self._lineups = lineups
+        self._weeks = weeks
 
     @classmethod
     def at(cls, spark, root: str, starter_rule: str = "exact") -> "LeagueTables":
@@ -75,7 +77,7 @@ class LeagueTables:
     # built tables
     @cached_property
     def weeks(self) -> DataFrame:
-        return completed_weeks(self.leagues, self.state)
+        return self._weeks if self._weeks is not None else completed_weeks(self.leagues, self.state)
 
     @cached_property
     def users(self) -> DataFrame:

@@ -21,15 +21,19 @@ def scan(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Landed:
-    """Lazy handle on a folder of landed tables."""
+    """Lazy handle on a folder of landed tables; with ``leagues_only``, on what they hold of these leagues."""
 
     spark: SparkSession
     root: str
+    leagues_only: DataFrame | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in LANDED:
-            return scan(self.spark, self.root, name)
+            return self.table(name)
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
-        return scan(self.spark, self.root, name)
+        rows = scan(self.spark, self.root, name)
+        if self.leagues_only is None or "league_id" not in rows.columns:
+            return rows
+        return rows.join(self.leagues_only, "league_id", "left_semi").select(*rows.columns)

@@ -1,4 +1,4 @@
-"""Warehouse tables in the session catalog: query, append, replace, drop, upsert.
+"""Warehouse tables in the session catalog: query, append, replace, drop.
 
 Tables are managed catalog tables (Parquet under the catalog's location), so
 appends, overwrites and drops are Spark's own table operations.  League
@@ -30,7 +30,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str = "league_warehouse", location: str | None = None):
         self.spark = spark
         self.database = _check(database)
-        self._snapshots: dict[str, str] = {}
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
 
@@ -68,8 +67,22 @@ class Warehouse:
         writer.saveAsTable(self.qualified(table))
 
     def replace(self, table: str, batch: DataFrame) -> None:
-        """Replace the table's contents (and schema) with the batch."""
-        batch.write.mode("overwrite").saveAsTable(self.qualified(table))
+        """Replace the table's contents (and schema) with the batch, which may read the table.
+
+        The batch is written under another name first, so a failed write leaves the
+        old table in place.
+        """
+        new, old = (f"{table}__{word}_{uuid.uuid4().hex[:12]}" for word in ("new", "old"))
+        batch.write.saveAsTable(self.qualified(new))
+        replaces = self.exists(table)
+        if replaces:
+            self._rename(table, old)
+        self._rename(new, table)
+        if replaces:
+            self.drop(old)
+
+    def _rename(self, table: str, name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {self.qualified(name)}")
 
     def drop(self, table: str) -> None:
         """Drop a table by name; dropping a missing table is a no-op."""
@@ -129,29 +142,3 @@ class Warehouse:
 
         for start in range(0, len(values), 500):
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(spec(r) for r in values[start:start + 500])}")
-
-    def upsert_latest(self, table: str, batch: DataFrame, key: str, version: str = "fetched_at") -> DataFrame:
-        """Merge a batch into a keyed table: per key the row with the greatest ``version`` wins.
-
-        Each merge writes a new snapshot table and then repoints the table's
-        view at it, so a batch becomes visible whole or not at all, and a
-        failed merge leaves the previous snapshot in place.  The snapshot that this
-        object wrote before is then dropped: read the table anew after a merge.  Merging the same
-        batch again, or an older version after a newer one, changes nothing.
-        """
-        from touchback.sources.readers import latest_version_by
-
-        view = self.qualified(table)
-        snapshot = f"{table}__v{uuid.uuid4().hex[:12]}"
-        if self.exists(table):
-            combined = self.read(table).unionByName(batch.select(*self.read(table).columns))
-        else:
-            combined = batch
-        merged = latest_version_by(combined, [key], version)
-        merged.write.saveAsTable(self.qualified(snapshot))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {self.qualified(snapshot)}")
-        superseded = self._snapshots.get(table)
-        self._snapshots[table] = snapshot
-        if superseded:
-            self.drop(superseded)
-        return self.read(table)
