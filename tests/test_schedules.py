@@ -1,6 +1,7 @@
 """Laws of the generated schedules and of the candidate search."""
 
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -148,6 +149,19 @@ def test_vectorised_evaluation_matches_brute_force(n):
             assert outcome[p, o] == _slow_outcome(rules, games[p], position[p, o])
 
 
+@pytest.mark.parametrize("n, weeks, gap", [(4, 6, 1), (5, 7, 2), (6, 7, 2), (7, 7, 3)])
+def test_exact_search_finds_an_order_whenever_one_exists(n, weeks, gap):
+    frame = _league_frame([f"t{i}" for i in range(n)], marquee=[("t0", "t1"), ("t2", "t3")], pins=[("t0", "t2", 3)])
+    rules = ss.LeagueRules(frame, weeks, gap, (1, weeks))
+    every = np.array(list(permutations(range(1, weeks + 1))))
+    games, _ = rules.draw(np.random.default_rng(n), 25, 1)
+    allowed = [(rules.evaluate(g[None], every[None]) == ss.PASS).any() for g in games]
+    found = [rules.order_of(g) for g in games]
+    assert [f is not None for f in found] == allowed
+    assert all(rules.evaluate(g[None], f[None, None])[0, 0] == ss.PASS for g, f in zip(games, found) if f is not None)
+    assert any(allowed) or n == 4
+
+
 def test_missing_team_can_never_pass():
     frame = _league_frame([f"t{i}" for i in range(8)], marquee=[("t0", "nobody")])
     out = ss._search_chunk(frame, 1, 20, 30, 14, 3, (1, 14))

@@ -3,11 +3,13 @@
 A candidate is a random season (each cycle of m-1 weeks with its own random
 seating) whose weeks are then put in a random order; every set of pairings
 is tried under a number of week orders.  Valid candidates are rare (often a
-few per hundred thousand), so the budget is split into independent chunks:
-Spark groups the work by (league, chunk) and each group evaluates a batch of
-candidates at once with array arithmetic.  Each group draws from its own
-generator, seeded by (seed, league, chunk), so results do not depend on how
-the groups are scheduled or partitioned.
+few per hundred thousand), so where no random order passes, an exact search
+over the week orders says whether the pairings allow one, and finds it.
+The budget is split into independent chunks: Spark groups the work by
+(league, chunk) and each group evaluates a batch of candidates at once with
+array arithmetic.  Each group draws from its own generator, seeded by
+(seed, league, chunk), so results do not depend on how the groups are
+scheduled or partitioned.
 
 A chunk ends at its first pass.  The chunk summaries are then combined in Spark:
 the first chunk holding a pass gives the kept schedule, and candidates before it
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 from touchback.operators.schedules import DEFAULT_SEED, RAPID_RATE, SEASON_WEEKS, league_teams
 
 ORDERS_PER_PAIRING = 30
-SEARCH_CHUNKS = 8
-PAIRINGS_PER_CHUNK = 500
+SEARCH_CHUNKS = 2
+PAIRINGS_PER_CHUNK = 5
 RATE_CHUNKS = 8
 BATCH_PAIRINGS = 200
 
@@ -154,6 +156,49 @@ class LeagueRules:
             result[bad] = MARQUEE
         return result
 
+    def order_of(self, games: np.ndarray) -> np.ndarray | None:
+        """A position for each round of one set of pairings that meets all rules, or None if no order does.
+
+        Weeks are filled from the first on.  What can still follow depends only on the
+        rounds already used and the last few of them, so no such state is tried twice.
+        """
+        rounds, weeks = [{tuple(sorted(map(int, g))) for g in games[w]} for w in range(self.weeks)], self.weeks
+        real = [{g for g in r if g[1] < self.n} for r in rounds]
+        clash = [sum(1 << v for v in range(weeks) if v != w and real[v] & real[w]) for w in range(weeks)]
+        featured = [sum(1 << i for i, pair in enumerate(self.marquee) if pair in r) for r in real]
+        fits = [(1 << weeks) - 1] * weeks
+        for pair, week in self.pins:
+            fits[week - 1] &= sum(1 << w for w in range(weeks) if pair in real[w])
+        met_by_all = 0
+        for mask in featured:
+            met_by_all |= mask
+        if not self.possible() or met_by_all != (1 << len(self.marquee)) - 1 or not all(fits):
+            return None
+        dead: set[tuple[int, tuple[int, ...]]] = set()
+
+        def fill(used: int, last: tuple[int, ...], met: int, order: list[int]) -> list[int] | None:
+            week = len(order)
+            if week == weeks:
+                return order
+            if (used, last) in dead:
+                return None
+            free = fits[week] & ~used
+            for w in last:
+                free &= ~clash[w]
+            while free:
+                w = (free & -free).bit_length() - 1
+                free &= free - 1
+                new = featured[w] & ~met
+                if new & (new - 1) or (new and week + 1 in self.banned):
+                    continue  # two featured pairs would first meet in one week, or one in a banned week
+                if found := fill(used | 1 << w, (*last, w)[-self.rapid_rate:] if self.rapid_rate else (), met | new, [*order, w]):
+                    return found
+            dead.add((used, last))
+            return None
+
+        order = fill(0, (), 0, [])
+        return None if order is None else np.argsort(order) + 1
+
     def games_rows(self, games: np.ndarray, position: np.ndarray) -> list[dict]:
         """The kept candidate's games as (week, team_a, team_b) rows."""
         rows = []
@@ -179,17 +224,19 @@ def _search_chunk(pdf: pd.DataFrame, seed: int, pairings: int, orders: int, week
     first_pass = kept = None
     rng = _generator(seed, league_id, chunk)
     done = 0
-    while done < pairings and first_pass is None:
+    while done < pairings and kept is None:
         batch = min(BATCH_PAIRINGS, pairings - done)
         games, position = rules.draw(rng, batch, orders)
-        outcome = rules.evaluate(games, position).reshape(-1)
-        hits = np.flatnonzero(outcome == PASS)
-        if hits.size:
-            first_pass = done * orders + int(hits[0])
-            p, o = divmod(int(hits[0]), orders)
-            kept = rules.games_rows(games[p], position[p, o])
-            outcome = outcome[:hits[0] + 1]
-        counts += np.bincount(outcome, minlength=4)
+        for drawn, orders_of, outcome in zip(games, position, rules.evaluate(games, position), strict=True):
+            hits = np.flatnonzero(outcome == PASS)
+            if hits.size:
+                outcome, kept = outcome[:hits[0] + 1], rules.games_rows(drawn, orders_of[hits[0]])
+            elif (order := rules.order_of(drawn)) is not None:
+                outcome, kept = np.append(outcome, PASS), rules.games_rows(drawn, order)
+            counts += np.bincount(outcome, minlength=4)
+            if kept:
+                first_pass = int(counts.sum()) - 1
+                break
         done += batch
     return pd.DataFrame([{
         "league_id": league_id, "chunk": chunk, "tried": int(counts.sum()),

@@ -80,7 +80,7 @@ def profit_histogram(spark: SparkSession, root: str) -> DataFrame:
     return po.profit_histogram(scenario_tables(spark, root)["compare_scenarios"])
 
 
-#: Rounds of the schedule search; each further one draws twice as many pairings, for unmet leagues only.
+#: Rounds of the schedule search; each further one draws four times as many pairings, for unmet leagues only.
 SEARCH_ROUNDS = 4
 
 
@@ -97,7 +97,7 @@ def _search(spark: SparkSession, root: str, warehouse: Warehouse, rounds: int =
         if teams.isEmpty():
             break
         warehouse.append("schedule_search", ss.search_chunks(
-            teams, land.schedule_rules, pairings=ss.PAIRINGS_PER_CHUNK * 2 ** turn, first=turn * ss.SEARCH_CHUNKS))
+            teams, land.schedule_rules, pairings=ss.PAIRINGS_PER_CHUNK * 4 ** turn, first=turn * ss.SEARCH_CHUNKS))
     chunks = warehouse.read("schedule_search")
     warehouse.replace("schedule_requests_unmet", ss.unmet_requests(chunks))
     return chunks
