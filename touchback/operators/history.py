@@ -57,17 +57,21 @@ def league_history(lineage: DataFrame, users: DataFrame, outcomes: DataFrame, pl
 
 
 def pickup_returns(moves: DataFrame, results: DataFrame) -> DataFrame:
-    """What each completed pickup scored as a starter for its team, until the team picks the player up again."""
-    same = Window.partitionBy("league_id", "roster_id", "player_id").orderBy("week", "transaction_id")
+    """What each completed pickup scored as a starter for its team, until the team picks the player up again.
+
+    Pickups and starts are sorted together once, by player and week, and every start
+    takes the last pickup before it; a pickup's own week counts.
+    """
+    columns = ("transaction_id", "season", "week", "bid")
+    keys = ("league_id", "roster_id", "player_id")
     pickups = moves.where("status = 'complete' and player_add is not null").select(
-        "transaction_id", "league_id", "season", "week", "roster_id", F.col("player_add").alias("player_id"), "bid")
-    pickups = pickups.withColumn("until", F.lead("week").over(same)).alias("p")
-    starts = results.where("is_starter").select("league_id", "roster_id", "player_id", F.col("week").alias("start_week"), "points").alias("s")
-    keys = [F.col(f"p.{c}") == F.col(f"s.{c}") for c in ("league_id", "roster_id", "player_id")]
-    inside = (F.col("start_week") >= F.col("week")) & (F.col("until").isNull() | (F.col("start_week") < F.col("until")))
-    columns = ("transaction_id", "league_id", "season", "week", "roster_id", "player_id", "bid")
-    return pickups.join(starts, [*keys, inside], "left").groupBy(*(F.col(f"p.{c}") for c in columns)).agg(
-        F.count("start_week").alias("starts"), F.coalesce(F.sum("points"), F.lit(0)).cast(TOTAL_POINTS).alias("points"))
+        "league_id", "roster_id", F.col("player_add").alias("player_id"), "week", F.struct(*columns).alias("pickup"))
+    starts = results.where("is_starter").select(*keys, "week", "points", F.lit(1).alias("start"))
+    before = Window.partitionBy(*keys).orderBy("week", F.col("start").asc_nulls_first(), "pickup.transaction_id")
+    owned = pickups.unionByName(starts, allowMissingColumns=True).withColumn("pickup", F.last("pickup", ignorenulls=True).over(before))
+    return owned.where("pickup is not null").groupBy(*keys, "pickup").agg(
+        F.count("start").alias("starts"), F.coalesce(F.sum("points"), F.lit(0)).cast(TOTAL_POINTS).alias("points")).select(
+        "pickup.transaction_id", "league_id", "pickup.season", "pickup.week", "roster_id", "player_id", "pickup.bid", "starts", "points")
 
 
 def placement_audit(placements: DataFrame, leagues: DataFrame, members: DataFrame, buy_in: int = BUY_IN) -> DataFrame:
