@@ -100,6 +100,22 @@ def test_pass_rate_error_follows_the_spread_between_pairings():
     assert np.abs(shares - shares.mean()).max() <= max(0.05 * shares.mean(), 0.0005)
 
 
+def test_pinned_orders_give_the_same_rate_from_fewer_candidates():
+    teams = [f"t{i:02d}" for i in range(16)]
+    # 14 of 15 rounds are played, in any order, so one pinned game is met once in 15 seasons
+    one = [ss._rate_chunk(_league_frame(teams, pins=[("t00", "t01", 5)]), seed, 1, 30, 14, 3, (1, 14), 3000, 3.5).iloc[0] for seed in range(25)]
+    rates = np.array([r["passed"] / r["candidates"] for r in one])
+    assert np.abs(rates - 1 / 15).max() <= 0.05 / 15
+    assert max(r["candidates"] for r in one) < 3.5 ** 2 * 14 / 0.05 ** 2  # what plain draws need for this error
+
+    rules = ss.LeagueRules(_league_frame(teams[:12], marquee=[("t02", "t03")], pins=[("t00", "t01", 5), ("t04", "t05", 5), ("t00", "t02", 9)]), 14, 0, (1, 14))
+    games, position = rules.draw(np.random.default_rng(1), 4000, 60)
+    plain = (rules.evaluate(games, position) == ss.PASS).mean()
+    games, position, shares = rules.draw_pinned(np.random.default_rng(2), 4000, 5)
+    weighted = ((rules.evaluate(games, position) == ss.PASS).mean(axis=1) * shares).mean()
+    assert plain > 0 and abs(weighted - plain) < 0.25 * plain
+
+
 def _league_frame(teams, marquee=(), pins=()):
     rows = [{"league_id": "L", "chunk": 0, "kind": "team", "team_a": t, "team_b": None, "week": None} for t in teams]
     rows += [{"league_id": "L", "chunk": 0, "kind": "marquee", "team_a": a, "team_b": b, "week": None}

@@ -19,6 +19,9 @@ are the rejections.  Further rounds of chunks can follow for leagues without one
 from __future__ import annotations
 
 import zlib
+from itertools import product
+from math import perm
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -40,7 +43,7 @@ CHUNK_SCHEMA = (
     "passed BIGINT, first_pass BIGINT, "
     "possible BOOLEAN, games ARRAY<STRUCT<week: INT, team_a: STRING, team_b: STRING>>"
 )
-RATE_SCHEMA = "league_id STRING, chunk INT, candidates BIGINT, passed BIGINT"
+RATE_SCHEMA = "league_id STRING, chunk INT, candidates BIGINT, passed DOUBLE"
 
 
 class LeagueRules:
@@ -113,6 +116,26 @@ class LeagueRules:
         position = np.argsort(order, axis=-1) + 1
         return games, position
 
+    def draw_pinned(self, rng: np.random.Generator, pairings: int, orders: int):
+        """Like ``draw``, but only week orders that meet the pins, and per set of pairings their share of all orders (P)."""
+        games, position = self.draw(rng, pairings, orders)
+        by_week = {week: [pair for pair, pinned in self.pins if pinned == week] for _, week in self.pins}
+        shares = np.ones(pairings)
+        for p in range(pairings if by_week else 0):
+            rounds = [{tuple(sorted(map(int, g))) for g in games[p, w]} for w in range(self.weeks)]
+            fits = [[w for w, r in enumerate(rounds) if r.issuperset(pairs)] for pairs in by_week.values()]
+            ways = np.array([way for way in product(*fits) if len(set(way)) == len(way)]).reshape(-1, len(fits))
+            shares[p] = len(ways) / perm(self.weeks, len(fits))
+            if not len(ways):
+                continue
+            chosen, every = ways[rng.integers(len(ways), size=orders)], np.arange(orders)
+            for week, own in zip(by_week, chosen.T, strict=True):
+                # the chosen round changes places with the one in the pinned week, which keeps the rest uniform
+                other = (position[p] == week).argmax(axis=-1)
+                position[p, every, other] = position[p, every, own]
+                position[p, every, own] = week
+        return games, position, shares
+
     def evaluate(self, games: np.ndarray, position: np.ndarray) -> np.ndarray:
         """First rule failed (or PASS) per candidate, shape (P, O)."""
         n, weeks = self.n, self.weeks
@@ -245,15 +268,15 @@ def _search_chunk(pdf: pd.DataFrame, seed: int, pairings: int, orders: int, week
     }])
 
 
-def _accurate(total: float, squares: float, pairings: int, chunks: int, z: float) -> bool:
+def _accurate(total: float, squares: float, pairings: int, chunks: int, z: float, most: float = 1.0) -> bool:
     """Whether ``chunks`` samples like this one bring the estimate within max(5% of p, 0.0005).
 
     The week orders of one pairing share its fate, so the error follows the spread
-    between pairings.  One more pairing with a fifth of its orders passing is
-    assumed, so that a sample without passes does not look certain.
+    between pairings.  One more pairing with a fifth of its orders passing, of the
+    ``most`` that can, is assumed, so that a sample without passes does not look certain.
     """
     p = total / pairings
-    spread = max((squares + 0.04) / pairings - p * p, 0.0)
+    spread = max((squares + 0.04 * most * most) / pairings - p * p, 0.0)
     return z * np.sqrt(spread / (pairings * chunks)) <= max(0.05 * p, 0.0005)
 
 
@@ -261,15 +284,15 @@ def _rate_chunk(pdf: pd.DataFrame, seed: int, chunks: int, orders: int, weeks: i
                 banned: tuple[int, ...], min_candidates: int, z: float) -> pd.DataFrame:
     league_id, chunk = str(pdf["league_id"].iloc[0]), int(pdf["chunk"].iloc[0])
     rules = LeagueRules(pdf, weeks, rapid_rate, banned)
-    drawn = passed = pairings = 0
-    squares = 0.0
+    drawn = pairings = 0
+    passed = squares = most = 0.0
     rng = _generator(seed + 7919, league_id, chunk)
     while rules.possible():
-        games, position = rules.draw(rng, BATCH_PAIRINGS, orders)
-        hits = (rules.evaluate(games, position) == PASS)
-        drawn, passed, pairings = drawn + hits.size, passed + int(hits.sum()), pairings + len(hits)
-        squares += float((hits.mean(axis=1) ** 2).sum())
-        if drawn * chunks >= min_candidates and _accurate(passed / orders, squares, pairings, chunks, z):
+        games, position, pinned = rules.draw_pinned(rng, BATCH_PAIRINGS, orders)
+        shares = (rules.evaluate(games, position) == PASS).mean(axis=1) * pinned
+        drawn, pairings, most = drawn + BATCH_PAIRINGS * orders, pairings + BATCH_PAIRINGS, max(most, float(pinned.max()))
+        passed, squares = passed + float(shares.sum()) * orders, squares + float((shares ** 2).sum())
+        if drawn * chunks >= min_candidates * most and _accurate(passed / orders, squares, pairings, chunks, z, most):
             break
     return pd.DataFrame([{"league_id": league_id, "chunk": chunk, "candidates": drawn, "passed": passed}])
 
@@ -338,10 +361,11 @@ def schedule_pass_rate(schedule_teams: DataFrame, schedule_rules: DataFrame, see
                        banned: tuple[int, ...] | None = None, min_candidates: int = 48000, z: float = 3.5) -> DataFrame:
     """Monte Carlo estimate of each league's probability that one candidate passes.
 
-    Each chunk keeps drawing until the league's combined sample is large
-    enough for the estimate to be within max(5% of p, 0.0005) at ``z``
-    standard errors, based on its own running estimate.  Leagues whose
-    rules can never hold report 0 without a draw.
+    Only week orders that meet the pins are drawn, and they count by their share of
+    all orders, which is known exactly.  Each chunk keeps drawing until the league's
+    combined sample is large enough for the estimate to be within max(5% of p, 0.0005)
+    at ``z`` standard errors, based on its own running estimate.  Leagues whose rules
+    can never hold report 0 without a draw.
     """
     banned = banned or (1, weeks)
 
