@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from touchback.llm import near_duplicates as module
 from touchback.llm.components import components
 from touchback.llm.near_duplicates import near_duplicates
 
@@ -28,8 +29,9 @@ def brute(rows, size, percent):
     return {i: (len(sets[i]), root(i), root(i) == i) for i in sets}
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
-def test_components_match_all_pairs(documents, prose, awkward, size, percent):
+@pytest.mark.parametrize(("size", "percent", "crowd"), [(3, 85, 100), (5, 80, 100), (5, 80, 0)])
+def test_components_match_all_pairs(documents, prose, awkward, monkeypatch, size, percent, crowd):
+    monkeypatch.setattr(module, "CROWD", crowd)
     chance = random.Random(5)
     rows = list(awkward)
     for group in range(6):
@@ -44,6 +46,23 @@ def test_components_match_all_pairs(documents, prose, awkward, size, percent):
     assert found == brute(enumerate(rows), size, percent)
 
 
+def test_a_common_template_makes_no_pairs(documents, prose, monkeypatch):
+    template, written = prose(1, 60), {}
+
+    def counting(frame, label):
+        written[label] = stored(frame, label)
+        return written[label]
+
+    stored = module.stored
+    monkeypatch.setattr(module, "stored", counting)
+    rows = [f"{template} {prose(i + 2, 60)}" for i in range(1500)]
+    rows += [f"{rows[i]} changed" for i in range(0, 1500, 100)]  # real copies among them
+    found = near_duplicates(documents(rows)).collect()
+    assert {r.doc_id: r.component_id for r in found if not r.kept} == {1500 + i: 100 * i for i in range(15)}
+    assert written["apart"].where("crowded").count() > 0
+    assert written["candidates"].count() < 3 * len(rows)
+
+
 def test_rows_without_id_and_repeated_rows(documents, prose):
     found = near_duplicates(documents([(None, prose(1), "a"), (4, prose(1), "a"), (4, prose(1), "a"), (9, prose(1), "a")])).collect()
     assert sorted((r.doc_id or -1, r.component_id or -1, r.kept) for r in found) == [(-1, -1, True), (4, 4, True), (4, 4, True), (9, 4, False)]

@@ -11,8 +11,11 @@ Large groups never form all their pairs.  Equal shingle sets are one class from
 the start, and each band key only links its members to its smallest one.  Members
 of a cluster of roughly similar documents that these links leave apart are then
 compared in blocks, which return no more links than join them.  Candidates in
-different clusters are few and are compared one by one.  So no link that would
-join two components is lost.
+different clusters are mostly few and are compared one by one.  A band key that
+many clusters share comes from text that all of them contain, such as a page
+template; its documents are paired through shingles instead, rarest first, and
+only if enough of their shingles occur in other clusters at all.  So no link that
+would join two components is lost.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ SLACK = 5
 LOOSE = 0.55
 #: Most documents and shingles, about, of a cluster that are compared with as many others in one task.
 BLOCK, BLOCK_SHINGLES = 1024, 1 << 20
+#: Documents of different clusters in one band key up to which they are paired directly.
+CROWD = 100
 _RANDOM = np.random.default_rng(20240607)
 _MULTIPLIERS = (_RANDOM.integers(0, 1 << 31, (PERMUTATIONS, 1), np.uint32) << np.uint32(1)) | np.uint32(1)
 _MASKS = _RANDOM.integers(0, 1 << 32, (PERMUTATIONS, 1), np.uint32)
@@ -112,6 +117,36 @@ def _joining(sets: list[np.ndarray], groups: list[int], percent: int) -> list[tu
     return links
 
 
+def _sets(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                found = _shingle_set(batch["text"][row].as_py(), size).view(np.int64)
+                one = batch.slice(row, 1)
+                yield pa.RecordBatch.from_arrays([one["doc_id"], one["cluster"], pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), pa.array(found))],
+                                                 names=["doc_id", "cluster", "shingles"])
+    return run
+
+
+def _crowded_pairs(crowd: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs of documents in different clusters that may share ``percent`` % of their shingles.
+
+    Of a document's shingles that many must occur in other clusters.  If one more than
+    can be missing is looked up, rarest first on both sides, two similar documents
+    always meet in one of them; text that everybody has is never reached.
+    """
+    held = stored(crowd.mapInArrow(_sets(size), "doc_id long, cluster long, shingles array<long>"), "shingles")
+    rows = held.select("doc_id", "cluster", F.ceil(F.size("shingles") * percent / 100).alias("needed"), F.explode("shingles").alias("shingle"))
+    spread = rows.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("cluster") < F.max("cluster")).alias("mixed")).where("mixed")
+    own = Window.partitionBy("doc_id")
+    looked_up = (rows.join(spread, "shingle").withColumn("others", F.count("*").over(own)).where("others >= needed")
+                 .withColumn("turn", F.row_number().over(own.orderBy("n", "shingle"))).where("turn <= others - needed + 1"))
+    keys = stored(looked_up.select("shingle", "doc_id", "cluster"), "rare-shingles")
+    a, b = keys.alias("a"), keys.alias("b")
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.cluster") != F.col("b.cluster")) & (F.col("a.doc_id") > F.col("b.doc_id")))
+            .select(F.col("a.doc_id").alias("high"), F.col("b.doc_id").alias("low")).distinct())
+
+
 def _block_links(size: int, percent: int):
     def run(block: pa.Table) -> pa.Table:
         ids = block["doc_id"].to_pylist()
@@ -196,9 +231,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     # Candidates that share a band key but no cluster.
     apart = members.join(clusters, members.doc_id == clusters.node, "left").select("band", "doc_id", F.coalesce("cluster", "doc_id").alias("cluster"))
-    mixed = apart.groupBy("band").agg((F.min("cluster") < F.max("cluster")).alias("mixed")).where("mixed").select("band")
-    apart = stored(apart.join(mixed, "band", "left_semi").join(nodes, "doc_id"), "apart")
-    a, b = apart.alias("a"), apart.alias("b")
+    mixed = (apart.groupBy("band").agg((F.min("cluster") < F.max("cluster")).alias("mixed"), (F.count("*") > CROWD).alias("crowded"))
+             .where("mixed").select("band", "crowded"))
+    apart = stored(apart.join(mixed, "band").join(nodes, "doc_id"), "apart")
+    few = apart.where("not crowded")
+    a, b = few.alias("a"), few.alias("b")
     rest = stored(a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.cluster") != F.col("b.cluster"))
                          & (F.col("a.doc_id") > F.col("b.doc_id")) & _promising(percent))
                   .select(F.col("a.doc_id").alias("high"), F.col("b.doc_id").alias("low")).distinct(), "rest")
@@ -209,8 +246,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         return full.select("high", "low", "high_text", "low_text").mapInArrow(_confirmed(words, percent), "high long, low long")
 
     # All texts are exchanged once, in the same way at every size, and the few that matter are kept.
-    ids = clusters.select(F.col("node").alias("doc_id")).unionByName(rest.select(F.explode(F.array("high", "low")).alias("doc_id")))
+    crowd = apart.where("crowded").select("doc_id", "cluster").distinct()
+    ids = (clusters.select(F.col("node").alias("doc_id")).unionByName(rest.select(F.explode(F.array("high", "low")).alias("doc_id")))
+           .unionByName(crowd.select("doc_id")))
     known = stored(source.join(ids.distinct().hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+    met = (_crowded_pairs(crowd.join(known, "doc_id").select("doc_id", "cluster", "text"), words, percent)
+           .join(nodes.alias("a"), F.col("high") == F.col("a.doc_id")).join(nodes.alias("b"), F.col("low") == F.col("b.doc_id"))
+           .where(_promising(percent)).select("high", "low"))
+    rest = stored(rest.unionByName(met).distinct(), "candidates")
     links = stored(confirmed(stars.where("promising"), known), "links")
     joined = components(links)
 
