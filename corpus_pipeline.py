@@ -8,9 +8,10 @@ the columns it got; the last one returns training blocks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchback.llm import decontamination, mixing, near_duplicates, secrets, toxicity
-from touchback.llm.tables import stored
+from touchback.llm.tables import stored, with_row_ids
 
 #: Documents that go to a Python worker at once; whole texts are long, and workers live through all stages.
 BATCH_DOCUMENTS = 1000
@@ -27,10 +28,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group with 80 % of their five-word shingles in common."""
+    """Keep one document of each group with 80 % of their five-word shingles in common.
+
+    Rows count by themselves, also where they share a doc_id or have none.  Texts
+    without words are in no group and stay.
+    """
     _small_batches(spark)
-    others = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_ids(docs)
+    others = near_duplicates.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).where("not kept")
+    return rows.join(others.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").select(*docs.columns)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
