@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchback.llm import texts
-from touchback.llm.tables import stored
+from touchback.llm.tables import stored, with_row_ids
 
 SEED = 17
 BLOCK_WORDS = 256
@@ -56,14 +56,13 @@ def _permuted(index: pd.Series, size: pd.Series, key: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def _cut(text: pd.Series, firsts: pd.Series) -> pd.Series:
-    """Each text cut before the given words."""
-    def pieces(one: str, at: np.ndarray) -> list[str]:
+def _cut(text: pd.Series, firsts: pd.Series, counts: pd.Series) -> pd.Series:
+    """The parts of each text that begin with the given words and have so many."""
+    def pieces(one: str, first: np.ndarray, count: np.ndarray) -> list[str]:
         raw = one.encode()
-        data = np.frombuffer(raw, np.uint8)
-        starts, ends, _ = texts.word_bounds(data, np.array([0, len(data)]), texts.BLANKS)
-        return [raw[starts[a]:ends[b - 1]].decode() for a, b in zip(at, [*at[1:], len(starts)], strict=True)]
-    return pd.Series([pieces(t, a) for t, a in zip(text, firsts, strict=True)], dtype=object)
+        starts, ends, _ = texts.word_bounds(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]), texts.BLANKS)
+        return [raw[starts[a]:ends[a + n - 1]].decode() for a, n in zip(first, count, strict=True)]
+    return pd.Series([pieces(*row) for row in zip(text, firsts, counts, strict=True)], dtype=object)
 
 
 def _targets(sizes: DataFrame, weights: Sequence[float], share: float, most: int, block: int, seed: int) -> DataFrame:
@@ -106,17 +105,27 @@ def mixed_pieces(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), sha
     the block), ``words`` and, if asked for, ``text``.  A piece drawn twice is there
     twice; texts that are null or blank have none.
     """
-    sized = _sized(documents, with_text)
-    return _mixed(sized if with_text else stored(sized, "sizes"), weights, share, most, block, seed, with_text)
-
-
-def _sized(documents: DataFrame, with_text: bool = False) -> DataFrame:
+    columns = ["doc_id", "source", "shard", "slot", "at", "words"]
+    if not with_text:
+        targets, pieces = _mixed(stored(_sized(documents), "sizes"), weights, share, most, block, seed)
+        return targets, pieces.select(*columns)
+    # Places are worked out for ids and sizes alone; then every text is read once and cut.
+    rows = with_row_ids(documents.select("doc_id", "text", "source"))
+    sized = stored(_sized(rows.select(F.col("row_id").alias("doc_id"), "source", "text")), "sizes")
+    targets, pieces = _mixed(sized, weights, share, most, block, seed)
+    places = pieces.groupBy(F.col("doc_id").alias("row_id")).agg(F.collect_list(F.struct("shard", "slot", "at", "first", "words")).alias("parts"))
+    cut = rows.join(places, "row_id").withColumn("texts", _cut("text", "parts.first", "parts.words"))
+    cut = cut.select("doc_id", "source", F.explode(F.arrays_zip("parts", "texts")).alias("p"))
+    return targets, cut.select("doc_id", "source", "p.parts.*", F.col("p.texts").alias("text")).select(*columns, "text")
+
+
+def _sized(documents: DataFrame) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    return documents.select("doc_id", "source", size.alias("size"), *(["text"] if with_text else []))
+    return documents.select("doc_id", "source", size.alias("size"))
 
 
 def _mixed(sized: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: int = 2,
-           block: int = BLOCK_WORDS, seed: int = SEED, with_text: bool = False) -> tuple[DataFrame, DataFrame]:
+           block: int = BLOCK_WORDS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     sized = sized.where("size > 0")
     lane = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(LANES))
     lanes = stored(sized.groupBy("source", lane.alias("lane")).agg(F.sum("size").alias("size")), "lanes")
@@ -130,15 +139,13 @@ def _mixed(sized: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
     start = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     laid = sized.withColumn("lane", lane).withColumn("start", start).alias("d")
     laid = laid.join(steps.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")) & (F.col("d.lane") == F.col("s.lane")))
-    laid = laid.select("d.doc_id", "d.size", "s.*", (F.col("start") + F.col("lane_start")).alias("start"), *(["text"] if with_text else []))
+    laid = laid.select("d.doc_id", "d.size", "s.*", (F.col("start") + F.col("lane_start")).alias("start"))
 
     parts = F.transform(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block)), lambda b: F.struct(
         b.alias("block"), F.greatest(b * block - F.col("start"), F.lit(0)).alias("first"), F.greatest(F.col("start") - b * block, F.lit(0)).alias("at"),
         (F.least((b + 1) * block, F.col("start") + F.col("size")) - F.greatest(b * block, F.col("start"))).alias("words")))
-    if with_text:
-        parts = F.arrays_zip(parts.alias("part"), _cut("text", parts["first"]).alias("text"))
     plan = ("source", "blocks", "short", "short_rank", "key", "passes", "rest", "drawn_before", "all_drawn")
-    pieces = laid.select("doc_id", *plan, F.explode(parts).alias("p")).select("doc_id", *plan, *(["p.part.*", "p.text"] if with_text else ["p.*"]))
+    pieces = laid.select("doc_id", *plan, F.explode(parts).alias("p")).select("doc_id", *plan, "p.*")
 
     # Each piece follows its block through the source's permutation to the block's places in the mixture.
     pieces = pieces.withColumn("rank", _permuted("block", "blocks", "key"))
@@ -149,15 +156,9 @@ def _mixed(sized: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
              .withColumn("limit", F.when(whole, length).otherwise(F.least(length, F.col("rest") - before))).where("at < limit")
              .withColumn("draw", F.col("drawn_before") + F.col("turn") * F.col("blocks") + F.when(whole, F.col("block")).otherwise(F.col("rank")))
              .withColumn("place", _permuted("draw", "all_drawn", F.lit(seed).cast("long")))
-             .withColumn("shard", F.floor(F.col("place") / SHARD_BLOCKS)).withColumn("slot", F.col("place") % SHARD_BLOCKS)
-             .withColumn("uncut", F.col("words")))
+             .withColumn("shard", F.floor(F.col("place") / SHARD_BLOCKS)).withColumn("slot", F.col("place") % SHARD_BLOCKS))
     taken = taken.withColumn("words", F.least("words", F.col("limit") - F.col("at")))
-    columns = ["doc_id", "source", "shard", "slot", "at", "words"]
-    if with_text:
-        some = F.concat(F.lit(r"^(?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]*){"), F.col("words").cast("string"), F.lit("}"))
-        taken = taken.withColumn("text", F.when(F.col("words") < F.col("uncut"), F.regexp_substr("text", some)).otherwise(F.col("text")))
-        columns.append("text")
-    return targets.select("source", "source_size", "target"), taken.select(*columns)
+    return targets.select("source", "source_size", "target"), taken.select("doc_id", "source", "shard", "slot", "at", "first", "words")
 
 
 def mixed_blocks(documents: DataFrame, **options) -> DataFrame:
