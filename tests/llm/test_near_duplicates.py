@@ -29,7 +29,7 @@ def brute(rows, size, percent):
     return {i: (len(sets[i]), root(i), root(i) == i) for i in sets}
 
 
-@pytest.mark.parametrize(("size", "percent", "crowd"), [(3, 85, 100), (5, 80, 100), (5, 80, 0)])
+@pytest.mark.parametrize(("size", "percent", "crowd"), [(3, 85, 10_000), (5, 80, 10_000), (5, 80, 0)])
 def test_components_match_all_pairs(documents, prose, awkward, monkeypatch, size, percent, crowd):
     monkeypatch.setattr(module, "CROWD", crowd)
     chance = random.Random(5)
@@ -55,12 +55,13 @@ def test_a_common_template_makes_no_pairs(documents, prose, monkeypatch):
 
     stored = module.stored
     monkeypatch.setattr(module, "stored", counting)
+    monkeypatch.setattr(module, "CROWD", 10)
     rows = [f"{template} {prose(i + 2, 60)}" for i in range(1500)]
     rows += [f"{rows[i]} changed" for i in range(0, 1500, 100)]  # real copies among them
     found = near_duplicates(documents(rows)).collect()
     assert {r.doc_id: r.component_id for r in found if not r.kept} == {1500 + i: 100 * i for i in range(15)}
     assert written["apart"].where("crowded").count() > 0
-    assert written["candidates"].count() < 3 * len(rows)
+    assert written["rest"].count() + written["rare-shingles"].count() < 3 * len(rows)
 
 
 def test_rows_without_id_and_repeated_rows(documents, prose):

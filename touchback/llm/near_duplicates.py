@@ -13,9 +13,9 @@ of a cluster of roughly similar documents that these links leave apart are then
 compared in blocks, which return no more links than join them.  Candidates in
 different clusters are mostly few and are compared one by one.  A band key that
 many clusters share comes from text that all of them contain, such as a page
-template; its documents are paired through shingles instead, rarest first, and
-only if enough of their shingles occur in other clusters at all.  So no link that
-would join two components is lost.
+template; its documents are brought together by shingles instead, rarest first, and
+only if enough of their shingles occur in other clusters at all; the clusters that
+meet count as one from then on.  So no link that would join two components is lost.
 """
 
 from __future__ import annotations
@@ -40,8 +40,9 @@ SLACK = 5
 LOOSE = 0.55
 #: Most documents and shingles, about, of a cluster that are compared with as many others in one task.
 BLOCK, BLOCK_SHINGLES = 1024, 1 << 20
-#: Documents of different clusters in one band key up to which they are paired directly.
-CROWD = 100
+#: Documents in one band key up to which they are compared directly: half as many comparisons of packed
+#: signatures cost each of them about as much as sending its shingles through two exchanges.
+CROWD = 10_000
 _RANDOM = np.random.default_rng(20240607)
 _MULTIPLIERS = (_RANDOM.integers(0, 1 << 31, (PERMUTATIONS, 1), np.uint32) << np.uint32(1)) | np.uint32(1)
 _MASKS = _RANDOM.integers(0, 1 << 32, (PERMUTATIONS, 1), np.uint32)
@@ -128,8 +129,8 @@ def _sets(size: int):
     return run
 
 
-def _crowded_pairs(crowd: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs of documents in different clusters that may share ``percent`` % of their shingles.
+def _meetings(crowd: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between clusters whose documents may share ``percent`` % of their shingles: ``high``, ``low``.
 
     Of a document's shingles that many must occur in other clusters.  If one more than
     can be missing is looked up, rarest first on both sides, two similar documents
@@ -141,10 +142,9 @@ def _crowded_pairs(crowd: DataFrame, size: int, percent: int) -> DataFrame:
     own = Window.partitionBy("doc_id")
     looked_up = (rows.join(spread, "shingle").withColumn("others", F.count("*").over(own)).where("others >= needed")
                  .withColumn("turn", F.row_number().over(own.orderBy("n", "shingle"))).where("turn <= others - needed + 1"))
-    keys = stored(looked_up.select("shingle", "doc_id", "cluster"), "rare-shingles")
-    a, b = keys.alias("a"), keys.alias("b")
-    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.cluster") != F.col("b.cluster")) & (F.col("a.doc_id") > F.col("b.doc_id")))
-            .select(F.col("a.doc_id").alias("high"), F.col("b.doc_id").alias("low")).distinct())
+    keys = stored(looked_up.select("shingle", "cluster").distinct(), "rare-shingles")
+    least = keys.groupBy("shingle").agg(F.min("cluster").alias("low"))
+    return keys.join(least, "shingle").where("cluster > low").select(F.col("cluster").alias("high"), "low").distinct()
 
 
 def _block_links(size: int, percent: int):
@@ -247,13 +247,15 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     # All texts are exchanged once, in the same way at every size, and the few that matter are kept.
     crowd = apart.where("crowded").select("doc_id", "cluster").distinct()
-    ids = (clusters.select(F.col("node").alias("doc_id")).unionByName(rest.select(F.explode(F.array("high", "low")).alias("doc_id")))
-           .unionByName(crowd.select("doc_id")))
+    crowded = not crowd.isEmpty()
+    ids = clusters.select(F.col("node").alias("doc_id")).unionByName(rest.select(F.explode(F.array("high", "low")).alias("doc_id")))
+    ids = ids.unionByName(crowd.select("doc_id")) if crowded else ids
     known = stored(source.join(ids.distinct().hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-    met = (_crowded_pairs(crowd.join(known, "doc_id").select("doc_id", "cluster", "text"), words, percent)
-           .join(nodes.alias("a"), F.col("high") == F.col("a.doc_id")).join(nodes.alias("b"), F.col("low") == F.col("b.doc_id"))
-           .where(_promising(percent)).select("high", "low"))
-    rest = stored(rest.unionByName(met).distinct(), "candidates")
+    if crowded:
+        met = _meetings(crowd.join(known, "doc_id").select("doc_id", "cluster", "text"), words, percent)
+        merged = components(met).select(F.col("node").alias("cluster"), "component")
+        alone = crowd.join(clusters, crowd.doc_id == clusters.node, "left_anti").select(F.col("doc_id").alias("node"), "cluster")
+        clusters = stored(clusters.unionByName(alone).join(merged, "cluster", "left").select("node", F.coalesce("component", "cluster").alias("cluster")), "clusters")
     links = stored(confirmed(stars.where("promising"), known), "links")
     joined = components(links)
 
