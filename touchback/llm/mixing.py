@@ -148,7 +148,8 @@ def _mixed(sized: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
     pieces = laid.select("doc_id", *plan, F.explode(parts).alias("p")).select("doc_id", *plan, "p.*")
 
     # Each piece follows its block through the source's permutation to the block's places in the mixture.
-    pieces = pieces.withColumn("rank", _permuted("block", "blocks", "key"))
+    # The exchange that later steps by document need comes here, so that a task runs one Python worker and not two.
+    pieces = pieces.withColumn("rank", _permuted("block", "blocks", "key")).repartition("doc_id")
     length = block - F.when(F.col("block") == F.col("blocks") - 1, F.col("short")).otherwise(0)
     before = F.col("rank") * block - F.when(F.col("rank") > F.col("short_rank"), F.col("short")).otherwise(0)
     whole = F.col("turn") < F.col("passes")
