@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchback.operators import analytics as an
+from touchback.operators import decisions as de
+from touchback.operators import forecasts as fo
 from touchback.operators import history as hi
 from touchback.operators import payouts as po
+from touchback.operators import ratings as ra
 from touchback.operators import schedules as sc
 from touchback.operators import transactions as tr
 from touchback.operators import weeks as wk
@@ -302,3 +305,27 @@ def schedule_luck(spark: SparkSession, root: str) -> DataFrame:
 
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
     return hi.head_to_head(_tables(spark, root).matchups)
+
+
+# managers' decisions and players' prospects
+def best_lineups(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return de.best_lineups(t.results, t.players, an.game_outcomes(t.matchups))
+
+
+def trade_balance(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return de.trade_balance(tr.trades(t.transactions.where("status = 'complete'"), t.leagues), t.results)
+
+
+def waiver_prices(spark: SparkSession, root: str) -> DataFrame:
+    return de.waiver_prices(_tables(spark, root).free_agents)
+
+
+def manager_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ra.manager_ratings(_tables(spark, root).matchups)
+
+
+def player_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return fo.player_forecast(t.lineups, t.leagues, t.state, t.results, t.players)
