@@ -33,3 +33,11 @@ def test_texts_without_letters(spark):
     found = {r.doc_id: r for r in identified(table(spark, rows), {"aa": b"ka lo mi", "bb": b"strum ech"}).collect()}
     assert [found[i].lang_pred for i in (1, 2, 3)] == ["und"] * 3 and found[4].lang_pred in ("aa", "bb")
     assert [r.lang_pred for r in identified(table(spark, rows), {}).collect()] == ["und"] * 4
+
+
+def test_common_openings_are_not_learned(spark):
+    opening = "menu home contact " * 60
+    rows = [(i, opening + text(lang, i, 2000), lang) for i in range(12) for lang in PARTS]
+    content = dictionaries(table(spark, rows), most_texts=10, chars=500)
+    assert all(raw.count(b"menu") < 60 and len(raw.decode()) <= 10 * 501 for raw in content.values())
+    assert dictionaries(table(spark, rows), most_texts=10, chars=500) == content

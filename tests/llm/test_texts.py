@@ -1,8 +1,9 @@
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from touchback.llm import texts
@@ -16,6 +17,7 @@ def hashes(column, breaks, most):
     return found
 
 
+@settings(deadline=None)  # the first call also loads libraries
 @given(st.lists(st.text("aAbZ09 \t\n.-é漢\x00", max_size=12) | st.none(), max_size=8), st.sampled_from([1, 10, 10_000]))
 def test_words_are_those_of_the_patterns(values, most):
     for breaks, pattern in ((texts.BLANKS, r"[^\x20\x09-\x0D]+"), (texts.PUNCTUATION, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")):
@@ -31,3 +33,15 @@ def test_shingles_of_few_words():
     assert len(texts.shingles(words, 3)) == len(texts.shingles(words, 5)) == 1
     assert len(texts.shingles(words, 2)) == 2
     assert not len(texts.shingles(words[:0], 2))
+
+
+def test_a_long_text_hashes_like_its_words_in_little_memory():
+    words = [f"Wort{i % 977}é" for i in range(1_500_000)] + ["x" * 3_000_000, "end"]
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    tracemalloc.start()
+    found, at = texts.word_hashes(data, np.array([0, len(data)]), texts.BLANKS)
+    assert tracemalloc.get_traced_memory()[1] < 15 * len(data)
+    tracemalloc.stop()
+    some = np.frombuffer(" ".join(words[:977]).encode(), np.uint8)
+    expected = texts.word_hashes(some, np.array([0, len(some)]), texts.BLANKS)[0]
+    assert at.tolist() == [0, len(words)] and (found[:-2] == np.resize(expected, len(words) - 2)).all()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -28,41 +29,62 @@ _GRAM = 3
 
 
 class SuffixAutomaton:
-    """Suffix automaton of several word sequences, with the windows that end in each state."""
+    """Suffix automaton of several word sequences, with the windows that end in each state.
 
-    def __init__(self) -> None:
-        self.next: list[dict[int, int]] = [{}]
-        self.link = [-1]
-        self.length = [0]
-        self.windows: dict[int, dict[int, set[str]]] = defaultdict(lambda: defaultdict(set))
+    Nearly every state is followed by one word only and ends the windows of few
+    items, so states live in flat arrays; only further following words need a
+    dictionary, and equal sets of windows are kept once.
+    """
 
-    def _state(self, length: int, link: int, following: dict[int, int]) -> int:
-        self.next.append(following)
-        self.length.append(length)
-        self.link.append(link)
-        return len(self.next) - 1
+    def __init__(self) -> None:
+        self.word, self.to = array("Q"), array("i")
+        self.more: dict[int, dict[int, int]] = {}
+        self.link, self.length, self.ends = array("i"), array("i"), array("i")
+        self.windows: list[frozenset[tuple[int, str | None]]] = [frozenset()]
+        self._known = {self.windows[0]: 0}
+        self._state(0, -1)
+
+    def _state(self, length: int, link: int) -> int:
+        for column, value in ((self.word, 0), (self.to, -1), (self.link, link), (self.length, length), (self.ends, 0)):
+            column.append(value)
+        return len(self.to) - 1
+
+    def _next(self, state: int, word: int) -> int:
+        """The state after ``word``, or -1."""
+        if self.to[state] >= 0 and self.word[state] == word:
+            return self.to[state]
+        return self.more[state].get(word, -1) if state in self.more else -1
+
+    def _follow(self, state: int, word: int, to: int) -> None:
+        if self.to[state] < 0 or self.word[state] == word:
+            self.word[state], self.to[state] = word, to
+        else:
+            self.more.setdefault(state, {})[word] = to
 
     def _split(self, before: int, word: int) -> int:
         """The state of ``before`` + ``word``, cloned off if longer matches share it."""
-        old = self.next[before][word]
+        old = self._next(before, word)
         if self.length[old] == self.length[before] + 1:
             return old
-        clone = self._state(self.length[before] + 1, self.link[old], dict(self.next[old]))
+        clone = self._state(self.length[before] + 1, self.link[old])
+        self.word[clone], self.to[clone] = self.word[old], self.to[old]
+        if old in self.more:
+            self.more[clone] = dict(self.more[old])
         self.link[old] = clone
-        while before >= 0 and self.next[before].get(word) == old:
-            self.next[before][word] = clone
+        while before >= 0 and self._next(before, word) == old:
+            self._follow(before, word, clone)
             before = self.link[before]
         return clone
 
     def add(self, words: Iterable[int]) -> None:
         last = 0
         for word in words:
-            if word in self.next[last]:
+            if self._next(last, word) >= 0:
                 last = self._split(last, word)
                 continue
-            new, before = self._state(self.length[last] + 1, 0, {}), last
-            while before >= 0 and word not in self.next[before]:
-                self.next[before][word] = new
+            new, before = self._state(self.length[last] + 1, 0), last
+            while before >= 0 and self._next(before, word) < 0:
+                self._follow(before, word, new)
                 before = self.link[before]
             if before >= 0:
                 self.link[new] = self._split(before, word)
@@ -72,11 +94,13 @@ class SuffixAutomaton:
         """After each word, the state and length of the longest match that ends there."""
         state = length = 0
         for word in words:
-            while state and word not in self.next[state]:
+            after = self._next(state, word)
+            while state and after < 0:
                 state = self.link[state]
                 length = self.length[state]
-            if word in self.next[state]:
-                state, length = self.next[state][word], length + 1
+                after = self._next(state, word)
+            if after >= 0:
+                state, length = after, length + 1
             yield state, length
 
     def mark(self, words: list[int], window: int, item: str | None) -> None:
@@ -86,15 +110,18 @@ class SuffixAutomaton:
             if length >= size:
                 while self.length[self.link[state]] >= size:
                     state = self.link[state]
-                self.windows[state][size] |= {item} - {None}
+                found = self.windows[self.ends[state]] | {(size, item)}
+                self.ends[state] = self._known.setdefault(found, len(self.windows))
+                if self.ends[state] == len(self.windows):
+                    self.windows.append(found)
 
     def hits(self, words: list[int]) -> Iterator[tuple[int, int, set[str]]]:
         """Windows found in ``words``: start, end and the items that hold them."""
         for end, (state, length) in enumerate(self.matches(words), 1):
             while state > 0:
-                for size, items in self.windows.get(state, {}).items():
+                for size, item in self.windows[self.ends[state]]:
                     if size <= length:
-                        yield end - size, end, items
+                        yield end - size, end, {item} - {None}
                 state = self.link[state]
 
 

@@ -16,8 +16,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A dictionary holds the beginnings of so many texts, of so many characters each.
-SAMPLE_TEXTS, SAMPLE_CHARS = 96, 1000
 BLOCK_BYTES = 2048
 #: Lower levels overlook too many short matches in the dictionary.
 LEVEL = 9
@@ -25,14 +23,17 @@ LEAST_MARGIN = 0.01
 UNKNOWN = "und"
 
 
-def dictionaries(documents: DataFrame) -> dict[str, bytes]:
+def dictionaries(documents: DataFrame, most_texts: int = 96, chars: int = 1000) -> dict[str, bytes]:
     """Raw dictionary content by language, from rows with ``text`` and a non-null ``lang``.
 
-    At most ``SAMPLE_TEXTS`` texts of a language are used, chosen by hash.
+    A dictionary holds passages of at most ``most_texts`` texts of the language,
+    ``chars`` characters of each.  A hash chooses the texts and where in a text its
+    passage begins, so that common openings don't pass for the language.
     """
     first = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = documents.where("lang is not null").select("lang", F.lower(F.substring("text", 1, SAMPLE_CHARS)).alias("text"))
-    chosen = sample.where("text rlike '\\\\p{L}'").withColumn("place", F.row_number().over(first)).where(F.col("place") <= SAMPLE_TEXTS)
+    start = (F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1).cast("int")
+    sample = documents.where("lang is not null").select("lang", F.lower(F.substring("text", start, F.lit(chars))).alias("text"))
+    chosen = sample.where("text rlike '\\\\p{L}'").withColumn("place", F.row_number().over(first)).where(F.col("place") <= most_texts)
     joined = chosen.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("text")), "\n").alias("text"))
     return {r.lang: r.text.encode() for r in joined.orderBy("lang").collect()}
 

@@ -97,10 +97,35 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> tu
     return starts, np.flatnonzero(ends), np.searchsorted(starts, offsets)
 
 
+def _between_words(data: np.ndarray, breaks: np.ndarray) -> Iterator[np.ndarray]:
+    """``data`` in pieces of about ``SLICE_BYTES`` that split no word."""
+    first = 0
+    while first < len(data):
+        last = first + SLICE_BYTES
+        while last < len(data):
+            gaps = np.flatnonzero(breaks[data[last:last + SLICE_BYTES]])
+            if len(gaps):
+                last += int(gaps[0])
+                break
+            last += SLICE_BYTES
+        yield data[first:last]
+        first = last
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all lower-cased words, and the number of words before each text."""
+    """Hashes of all lower-cased words, and the number of words before each text.
+
+    A long text that comes alone is hashed in pieces, since hashing takes many times a piece's size.
+    """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    if len(offsets) == 2 and len(data) > 2 * SLICE_BYTES:
+        words = np.concatenate([_word_hashes(piece, np.array([0, len(piece)]), breaks)[0] for piece in _between_words(data, breaks)])
+        return words, np.array([0, len(words)])
+    return _word_hashes(data, offsets, breaks)
+
+
+def _word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, firsts = word_bounds(data, offsets, breaks)
     sums = rolling(LOWER[data])
     return mix((sums[ends] - sums[starts]) * powers(len(data))[1][starts]), firsts
