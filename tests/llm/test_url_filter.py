@@ -1,4 +1,6 @@
-from touchback.llm.url_filter import judged, sample_labels, train
+import pytest
+
+from touchback.llm.url_filter import judged, labelled_urls, train
 
 RULES = [("allow", "org/"), ("block", "example.org/es/"), ("allow", "www.example.org/es/good")]
 
@@ -17,10 +19,18 @@ def test_parts_and_rules(spark):
 
 
 def test_model_judges_hosts_that_it_has_not_seen(spark):
-    model = train(sample_labels())
+    model = train(labelled_urls())
     blocked = ["http://casino-lucky-win.example/a", "https://www.my-cheap-pills.example/en/1", "http://m.spam-network.example/"]
     allowed = ["http://oakstreet.example/a", "https://www.schoolbooks.example/en/1", "http://m.mountainpath.example/"]
     pages = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
     found = [r.verdict for r in judged(pages, [], model).orderBy("page_id").collect()]
     assert found == ["block"] * 3 + ["allow"] * 3
     assert judged(pages.limit(0), RULES, model).collect() == []
+
+
+def test_scores_do_not_depend_on_the_batch():
+    model = train(labelled_urls())
+    hosts, paths = ["a.example", "", "É.org", "cheap-pills.example", "x" * 100_000], ["/a", "", "/é\n", "", "/" + "ab" * 50_000]
+    together = model.scores(hosts, paths)
+    assert [float(model.scores([h], [p])[0]) for h, p in zip(hosts, paths, strict=True)] == pytest.approx(together.tolist())
+    assert len(model.scores([], [])) == 0

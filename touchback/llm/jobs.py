@@ -82,7 +82,7 @@ URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which pages to allow or block by their URLs."""
-    return url_filter.judged(_table(spark, root, "pages"), URL_RULES, url_filter.train(url_filter.sample_labels()))
+    return url_filter.judged(_table(spark, root, "pages"), URL_RULES, url_filter.train(url_filter.labelled_urls()))
 
 
 def vector_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -6,37 +6,29 @@ trained from a small table of labelled URLs.
 
 from __future__ import annotations
 
-import zlib
+import csv
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchback.llm import texts
+
 SLOTS = 1 << 18
 _SIZES = (3, 4, 5)
 
-#: Invented host names for the default model: the first kind is blocked, the second allowed.
-_UNWANTED = """best-casino casino-bonus online-casino casinowin poker-win slots-win jackpot-win win-money bet-now sports-betting cheap-pills
-pills-online buy-pills cheap-meds viagra-shop pharma-cheap spam-links spam-site spamfarm link-farm farm-links seo-farm replica-watches
-cheap-replica free-money fast-loans payday-loans lottery-prize adult-cams xxx-videos warez-crack keygen-free
-ad-tracker click-ads adserver popup-ads ads-network free-slots adult-chat lucky-bets""".split()
-_WANTED = """news weather library museum university school research science history music garden cooking travel forum community wiki
-docs developer software manual health hospital city council parliament journal review books letters theatre cinema football cycling
-railway harbour kitchen farmersmarket windmill winter window bakery painter carpenter northernlights riverside stonebridge
-education station nation fashion lighthouse thesis thinkers nothing earth heather stories interior others fishing""".split()
-_PREFIXES = ("", "www.", "m.", "blog.")
-_PATHS = ("", "/", "/en/1234", "/de/77.html", "/fr/908/", "/es/5601")
+#: A small labelled table of invented URLs: gambling, drugs, loans, fakes and link farms against everyday sites.
+LABELLED_URLS = Path(__file__).with_name("labelled_urls.csv")
 
 
-def sample_labels() -> list[tuple[str, int]]:
-    """A small labelled table, 1 for URLs to block: invented hosts with the same prefixes and paths for both labels."""
-    return [(f"http://{prefix}{name}.example{path}", label)
-            for label, names in ((1, _UNWANTED), (0, _WANTED)) for name in names
-            for prefix, path in list(product(_PREFIXES, _PATHS))[len(name) % 3::3]]
+def labelled_urls(path: str | Path = LABELLED_URLS) -> list[tuple[str, int]]:
+    """The rows of a labelled table with the columns ``url`` and ``blocked`` (0 or 1)."""
+    with open(path, newline="", encoding="utf-8") as rows:
+        return [(row["url"], int(row["blocked"])) for row in csv.DictReader(rows)]
 
 
 def host_of(url: Column) -> Column:
@@ -50,12 +42,21 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _grams(host: str, path: str) -> np.ndarray:
-    found = set()
-    for part, text in (("h", f"^{host}$"), ("p", f"^{path}$")):
-        raw = text.encode()
-        found.update(zlib.crc32(raw[i:i + n], ord(part)) % SLOTS for n in _SIZES for i in range(len(raw) - n + 1))
-    return np.fromiter(found, np.int64, len(found))
+def _grams(hosts: Sequence[str], paths: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of many URLs at once: the URL's number and the slot of each."""
+    found = [np.zeros(0, np.int64)]
+    for part, column in enumerate((hosts, paths)):
+        raw = [f"^{text}$".encode() for text in column]
+        data, row = np.frombuffer(b"".join(raw), np.uint8).astype(np.uint64), np.repeat(np.arange(len(raw)), [len(r) for r in raw])
+        for size in _SIZES:
+            count = max(0, len(data) - size + 1)
+            code = np.full(count, 2 * size + part, np.uint64)
+            for k in range(size):
+                code = (code << np.uint64(8)) | data[k:k + count]
+            whole = row[:count] == row[size - 1:]
+            found.append(np.unique(row[:count][whole] * SLOTS + (texts.mix(code[whole]) % np.uint64(SLOTS)).astype(np.int64)))
+    both = np.unique(np.concatenate(found))
+    return both // SLOTS, both % SLOTS
 
 
 @dataclass(frozen=True)
@@ -64,9 +65,11 @@ class UrlModel:
 
     weights: np.ndarray
 
-    def score(self, host: str, path: str) -> float:
-        grams = _grams(host, path)
-        return float(1 / (1 + np.exp(-(self.weights[grams].sum() / max(1, len(grams)) ** 0.5 + self.weights[-1]))))
+    def scores(self, hosts: Sequence[str], paths: Sequence[str]) -> np.ndarray:
+        url, slot = _grams(hosts, paths)
+        total = np.bincount(url, self.weights[slot], minlength=len(hosts))
+        size = np.maximum(1, np.bincount(url, minlength=len(hosts)))
+        return 1 / (1 + np.exp(-(total / np.sqrt(size) + self.weights[-1])))
 
 
 def _parts(url: str) -> tuple[str, str]:
@@ -75,18 +78,25 @@ def _parts(url: str) -> tuple[str, str]:
     return host.lower(), slash + path
 
 
-def train(labelled: Sequence[tuple[str, int]], steps: int = 300, rate: float = 4.0, shrink: float = 1e-4) -> UrlModel:
-    """Fit the model on (url, label) rows by gradient descent; without rows every URL scores 0.5."""
-    found, labels = [_grams(*_parts(url)) for url, _ in labelled], np.array([label for _, label in labelled], float)
-    used = np.unique(np.concatenate([*found, [SLOTS]]))  # the last slot is the intercept
-    inputs, fitted, weights = np.zeros((len(found), len(used))), np.zeros(len(used)), np.zeros(SLOTS + 1)
-    for row, grams in enumerate(found):
-        inputs[row, np.searchsorted(used, grams)] = max(1, len(grams)) ** -0.5
-        inputs[row, -1] = 1
+def train(labelled: Sequence[tuple[str, int]], blocked_share: float = 0.2, steps: int = 3000, rate: float = 4.0, shrink: float = 1e-4) -> UrlModel:
+    """Fit the model on (url, label) rows by gradient descent; without rows every URL scores 0.5.
+
+    A labelled table holds far more unwanted URLs than the web does.  The intercept
+    is moved to ``blocked_share``, the share expected among the URLs to judge, so
+    that a host about which nothing is known passes.
+    """
+    parts, labels = [_parts(url) for url, _ in labelled], np.array([label for _, label in labelled], float)
+    url, slot = _grams([host for host, _ in parts], [path for _, path in parts])
+    used = np.append(np.unique(slot), SLOTS)  # the last slot is the intercept
+    inputs, fitted, weights = np.zeros((len(parts), len(used))), np.zeros(len(used)), np.zeros(SLOTS + 1)
+    inputs[url, np.searchsorted(used, slot)] = np.bincount(url)[url] ** -0.5 if len(url) else 0
+    inputs[:, -1] = 1
     for _ in range(steps if len(labelled) else 0):
         error = 1 / (1 + np.exp(-inputs @ fitted)) - labels
         fitted -= rate * (inputs.T @ error / len(labels) + shrink * fitted)
     weights[used] = fitted
+    if 0 < labels.sum() < len(labels):
+        weights[SLOTS] += np.log(blocked_share / (1 - blocked_share)) - np.log(labels.mean() / (1 - labels.mean()))
     return UrlModel(weights)
 
 
@@ -104,7 +114,7 @@ def judged(pages: DataFrame, rules: Sequence[tuple[str, str]], model: UrlModel)
     @F.pandas_udf("double")
     def score(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for hosts, paths in parts:
-            yield pd.Series([held.value.score(h, p) for h, p in zip(hosts, paths, strict=True)], dtype=float)
+            yield pd.Series(held.value.scores(hosts, paths))
 
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
     for decision, text in sorted(rules, key=lambda r: len(r[1]), reverse=True)[::-1]:
