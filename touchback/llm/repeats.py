@@ -13,7 +13,8 @@ its occurrences, not only with its neighbour in the array.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ MOST_SUFFIXES = 100_000
 _PIECE = 1 << 22
 _PLACE = np.uint64((1 << 24) - 1)
 _CONTEXT = "gram long, key long, pos int, before binary, after binary"
+#: A string around an anchor: its hash, and how far it reaches to the left and right of the anchor.
+_AROUND = "string long, key long, pos int, left int, right int"
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -43,6 +46,13 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1:width - 1 + count])
 
 
+def _anchor_places(sums: np.ndarray, down: np.ndarray) -> np.ndarray:
+    """Where the anchor of every string of full length is, from the prefix sums of some bytes."""
+    grams = texts.mix((sums[GRAM:] - sums[:-GRAM]) * down[:len(sums) - GRAM])
+    least = _least((grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64), LEFT + 1)
+    return (least & _PLACE).astype(np.int64)
+
+
 def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text, position in it, gram hash and surroundings hash of every anchor of a slice."""
     marked = np.zeros(len(data), bool)
@@ -54,9 +64,8 @@ def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     sums, down = texts.rolling(data), texts.powers(len(data))[1]
     for low in range(0, len(data) - LENGTH + 1, _PIECE):
         high = min(len(data), low + _PIECE + LENGTH - 1)
-        grams = texts.mix((sums[low + GRAM:high + 1] - sums[low:high - GRAM + 1]) * down[low:high - GRAM + 1])
-        least = _least((grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64), LEFT + 1)
-        marked[(least[inside[low:low + len(least)]] & _PLACE).astype(np.int64) + low] = True
+        places = _anchor_places(sums[low:high + 1], down[low:])
+        marked[places[inside[low:low + len(places)]] + low] = True
     at = np.flatnonzero(marked)
     text = np.searchsorted(offsets, at, side="right") - 1
     start, end = np.maximum(offsets[text], at - LEFT), np.minimum(offsets[text + 1], at + LENGTH)
@@ -116,9 +125,12 @@ def _intervals(common: np.ndarray) -> Iterator[tuple[int, int, int]]:
             stack.append((length, start))
 
 
-def _extents(gram: np.ndarray, before: tuple[np.ndarray, np.ndarray], after: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """How far each suffix's repeats reach to the left and right of its anchor; 0 and 0 without any."""
-    left, right = np.zeros(len(gram), np.int64), np.zeros(len(gram), np.int64)
+def _repeats(gram: np.ndarray, before: tuple[np.ndarray, np.ndarray], after: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Every string that several suffixes begin with.
+
+    Yields its length, the suffixes in the order of what stands before their anchors, and
+    how many bytes neighbours in that order have in common there.
+    """
     order = np.lexsort((np.ascontiguousarray(after[0]).view(f"S{LENGTH}").ravel(), gram))
     suffixes, sizes, same = after[0][order], after[1][order], gram[order]
     common = _shared(suffixes[1:], suffixes[:-1], np.minimum(sizes[1:], sizes[:-1]))
@@ -127,7 +139,13 @@ def _extents(gram: np.ndarray, before: tuple[np.ndarray, np.ndarray], after: tup
         rows = order[low:high]
         if high - low > 2:
             rows = rows[np.argsort(np.ascontiguousarray(before[0][rows]).view(f"S{LEFT}").ravel(), kind="stable")]
-        reach = _shared(before[0][rows[1:]], before[0][rows[:-1]], np.minimum(before[1][rows[1:]], before[1][rows[:-1]]))
+        yield length, rows, _shared(before[0][rows[1:]], before[0][rows[:-1]], np.minimum(before[1][rows[1:]], before[1][rows[:-1]]))
+
+
+def _extents(gram: np.ndarray, before: tuple[np.ndarray, np.ndarray], after: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """How far each suffix's repeats reach to the left and right of its anchor; 0 and 0 without any."""
+    left, right = np.zeros(len(gram), np.int64), np.zeros(len(gram), np.int64)
+    for length, rows, reach in _repeats(gram, before, after):
         best = np.maximum(np.append(reach, 0), np.append(0, reach))
         found = best + length >= LENGTH
         left[rows[found]] = np.maximum(left[rows[found]], best[found])
@@ -135,40 +153,82 @@ def _extents(gram: np.ndarray, before: tuple[np.ndarray, np.ndarray], after: tup
     return left, right
 
 
-def _sorted_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats among rows that come sorted by gram; a gram may spread over several batches."""
-    held: list[pa.RecordBatch] = []
+def _groups(gram: np.ndarray, before: tuple[np.ndarray, np.ndarray], after: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[np.ndarray, int, int]]:
+    """Suffixes that share a string which neither side can extend for all of them, and its reach to the left and right."""
+    for length, rows, reach in _repeats(gram, before, after):
+        for depth, low, high in _intervals(np.where(reach + length >= LENGTH, reach + 1, 0)):
+            ahead = after[0][rows[low:high], length] if length < LENGTH else np.zeros(1)
+            if not ahead[0] or (ahead != ahead[0]).any():
+                yield rows[low:high], depth - 1, length
 
-    def spans(rows: pa.Table) -> pa.RecordBatch:
-        rows = rows.combine_chunks()
-        column = {name: rows[name].combine_chunks() if rows[name].num_chunks != 1 else rows[name].chunk(0) for name in rows.column_names}
-        left, right = _extents(column["gram"].to_numpy(), _matrix(column["before"], LEFT), _matrix(column["after"], LENGTH))
-        found, pos = np.flatnonzero(right), column["pos"].to_numpy().astype(np.int64)
-        return pa.RecordBatch.from_arrays([column["key"].take(pa.array(found)), pa.array((pos - left)[found]), pa.array((pos + right)[found])],
-                                          names=["key", "start", "end"])
 
-    for batch in batches:
-        grams = batch.column(0).to_numpy()
-        last = int(np.searchsorted(grams, grams[-1])) if len(grams) else 0
-        if last or held and held[-1].column(0)[-1].as_py() != batch.column(0)[0].as_py():
-            yield spans(pa.Table.from_batches([*held, batch.slice(0, last)]))
-            held = []
-        held.append(batch.slice(last))
-    if held:
-        yield spans(pa.Table.from_batches(held))
+def _span_rows(rows: dict[str, pa.Array]) -> pa.RecordBatch:
+    left, right = _extents(rows["gram"].to_numpy(), _matrix(rows["before"], LEFT), _matrix(rows["after"], LENGTH))
+    found, pos = np.flatnonzero(right), rows["pos"].to_numpy().astype(np.int64)
+    return pa.RecordBatch.from_arrays([rows["key"].take(pa.array(found)), pa.array((pos - left)[found]), pa.array((pos + right)[found])],
+                                      names=["key", "start", "end"])
+
+
+def _string_hash(values: np.ndarray, size: int) -> np.ndarray:
+    return texts.mix(values + np.uint64(size)).view(np.int64)
+
+
+def _group_rows(rows: dict[str, pa.Array]) -> pa.RecordBatch:
+    """The members of all groups, and each suffix with all its surroundings, which stands for its copies.
+
+    A group counts at its string's own anchor only: there, all places of the string are at hand.
+    """
+    before, after = _matrix(rows["before"], LEFT), _matrix(rows["after"], LENGTH)
+    alone = ((np.array([row]), int(before[1][row]), int(after[1][row])) for row in range(len(before[1])))
+    member, string, lefts, rights = [], [], [], []
+    for found, left, right in itertools.chain(alone, _groups(rows["gram"].to_numpy(), before, after)):
+        data = np.concatenate([before[0][found[0], :left][::-1], after[0][found[0], :right]]) - np.uint8(1)
+        sums = texts.rolling(data)
+        if left in _anchor_places(sums, texts.powers(len(data))[1]):
+            member.append(found)
+            string.append(np.repeat(_string_hash(sums[-1:], len(data)), len(found)))
+            lefts.append(np.full(len(found), left, np.int32))
+            rights.append(np.full(len(found), right, np.int32))
+    at = pa.array(np.concatenate([np.zeros(0, np.int64), *member]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate([np.zeros(0, np.int64), *string])), rows["key"].take(at), rows["pos"].take(at),
+         pa.array(np.concatenate([np.zeros(0, np.int32), *lefts])), pa.array(np.concatenate([np.zeros(0, np.int32), *rights]))],
+        names=["string", "key", "pos", "left", "right"])
+
+
+def _by_gram(report: Callable[[dict[str, pa.Array]], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply ``report`` to rows that come sorted by gram; a gram may spread over several batches."""
+    def whole(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        return report({name: rows[name].combine_chunks() if rows[name].num_chunks != 1 else rows[name].chunk(0) for name in rows.column_names})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            grams = batch.column(0).to_numpy()
+            last = int(np.searchsorted(grams, grams[-1])) if len(grams) else 0
+            if last or held and held[-1].column(0)[-1].as_py() != batch.column(0)[0].as_py():
+                yield whole([*held, batch.slice(0, last)])
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield whole(held)
+    return run
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash of every string of full length around each anchor."""
+    """Every string of full length that has the given anchor for its own."""
     for batch in batches:
         for row in range(batch.num_rows):
-            gram, key, pos, before, after = (batch.column(i)[row].as_py() for i in range(5))
+            key, pos, before, after = (batch.column(i)[row].as_py() for i in range(1, 5))
             data = np.frombuffer(before[::-1] + after, np.uint8)
-            starts = np.arange(len(data) - LENGTH + 1)
             sums, down = texts.rolling(data), texts.powers(len(data))[1]
-            found = texts.mix((sums[starts + LENGTH] - sums[starts]) * down[starts]) ^ np.uint64(gram & 0xFFFFFFFFFFFFFFFF)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(len(starts), key)), pa.array(starts + pos - len(before))],
-                                             names=["string", "key", "start"])
+            starts = np.flatnonzero(_anchor_places(sums, down) == len(before))
+            left = (len(before) - starts).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(_string_hash((sums[starts + LENGTH] - sums[starts]) * down[starts], LENGTH)), pa.array(np.full(len(starts), key)),
+                 pa.array(np.full(len(starts), pos, np.int32)), pa.array(left), pa.array(LENGTH - left)],
+                names=["string", "key", "pos", "left", "right"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,6 +253,51 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "n_bytes", "spans", "kept_sha256"])
 
 
+def _surroundings(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The texts with a key each, their anchors that occur more than once, and the different surroundings of every anchor.
+
+    Equal surroundings settle an anchor at once; the first of them stands for all in the comparison with the others.
+    """
+    whole = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("key"), "text")
+    anchors = whole.select("key", "text").mapInArrow(_anchor_rows, "key long, pos int, gram long, around long")
+    repeated = anchors.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    anchors = stored(anchors.join(repeated, "gram"), "anchors")
+    kinds = anchors.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("key", "pos")).alias("first"))
+    return whole, anchors, stored(kinds, "surroundings")
+
+
+def _with_contexts(whole: DataFrame, kinds: DataFrame) -> DataFrame:
+    by_text = kinds.groupBy("first.key").agg(F.collect_list(F.struct("first.pos", "gram")).alias("anchors"))
+    return whole.join(by_text, "key").select("doc_id", "key", "text", "anchors").mapInArrow(_contexts, _CONTEXT)
+
+
+def _sorted_by_gram(contexts: DataFrame) -> DataFrame:
+    return contexts.repartition("gram").sortWithinPartitions("gram")
+
+
+def repeat_groups(documents: DataFrame, most_suffixes: int = MOST_SUFFIXES) -> DataFrame:
+    """Strings of at least ``LENGTH`` bytes that start at several places, each with all of its places.
+
+    Returns ``string`` (a hash that equal strings share), ``doc_id``, ``start`` and ``end``
+    (bytes, end exclusive).  No string could be longer at all its places, but for those
+    that reach ``LEFT`` bytes before or ``LENGTH`` bytes after their anchor: a longer
+    repeat comes as several that overlap.  A place is in one group for each string that
+    repeats there.  Anchors with more than ``most_suffixes`` different surroundings give
+    strings of exactly ``LENGTH`` bytes.  Equal rows are places of their own; null and
+    short texts have none.
+    """
+    whole, anchors, kinds = _surroundings(documents)
+    sizes = kinds.groupBy("gram").agg(F.count("*").alias("suffixes"))
+    listed = kinds.join(sizes, "gram").where("n > 1 or suffixes > 1")
+    few, many = (_with_contexts(whole, listed.where(part)) for part in (F.col("suffixes") <= most_suffixes, F.col("suffixes") > most_suffixes))
+    members = _sorted_by_gram(few).mapInArrow(_by_gram(_group_rows), _AROUND).unionByName(many.mapInArrow(_windows, _AROUND))
+    members = members.join(kinds.select("first.key", "first.pos", "gram", "around"), ["key", "pos"]).drop("key", "pos")
+    places = members.join(anchors, ["gram", "around"]).select(
+        "string", "key", (F.col("pos") - F.col("left")).alias("start"), (F.col("pos") + F.col("right")).alias("end")).distinct()
+    places = stored(places.join(whole.select("key", "doc_id"), "key").drop("key"), "places")
+    return places.join(places.groupBy("string").count().where("count > 1"), "string", "left_semi").select("string", "doc_id", "start", "end")
+
+
 def repeated_spans(documents: DataFrame, most_suffixes: int = MOST_SUFFIXES) -> DataFrame:
     """Bytes of each text that lie in a string of ``LENGTH`` bytes which also starts elsewhere.
 
@@ -202,30 +307,19 @@ def repeated_spans(documents: DataFrame, most_suffixes: int = MOST_SUFFIXES) ->
     overlap itself; strings never cross texts.  Null and short texts have no
     repeats.  Rows with equal doc_id and text are copies like any others.
     """
-    whole = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("key"), "text")
-    anchors = whole.select("key", "text").mapInArrow(_anchor_rows, "key long, pos int, gram long, around long")
-    repeated = anchors.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    anchors = stored(anchors.join(repeated, "gram"), "anchors")
-
-    # Equal surroundings settle an anchor at once; one of them stands for all in the comparison with the others.
-    kinds = anchors.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("key", "pos")).alias("first"))
-    kinds = stored(kinds, "surroundings")
+    whole, anchors, kinds = _surroundings(documents)
     copies = anchors.join(kinds.where("n > 1").select("gram", "around"), ["gram", "around"])
     copies = copies.select("key", (F.col("pos") - LEFT).cast("long").alias("start"), (F.col("pos") + LENGTH).cast("long").alias("end"))
     several = kinds.groupBy("gram").agg(F.count("*").alias("suffixes")).where("suffixes > 1")
-    listed = kinds.join(several, "gram").select("first.key", F.struct("first.pos", "gram").alias("anchor"), "suffixes")
-
-    def contexts(chosen: DataFrame) -> DataFrame:
-        by_text = chosen.groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
-        return whole.join(by_text, "key").select("doc_id", "key", "text", "anchors").mapInArrow(_contexts, _CONTEXT)
+    listed = kinds.join(several, "gram")
 
-    found = contexts(listed.where(F.col("suffixes") <= most_suffixes)).repartition("gram").sortWithinPartitions("gram")
-    spans = copies.unionByName(found.mapInArrow(_sorted_spans, "key long, start long, end long"))
+    found = _sorted_by_gram(_with_contexts(whole, listed.where(F.col("suffixes") <= most_suffixes)))
+    spans = copies.unionByName(found.mapInArrow(_by_gram(_span_rows), "key long, start long, end long"))
     if several.where(F.col("suffixes") > most_suffixes).limit(1).count():
-        windows = contexts(listed.where(F.col("suffixes") > most_suffixes)).mapInArrow(_windows, "string long, key long, start long")
-        place = F.struct("key", "start")  # a window around two anchors comes twice from one place
-        again = windows.groupBy("string").agg((F.min(place) < F.max(place)).alias("again")).where("again").select("string")
-        spans = spans.unionByName(windows.join(again, "string").select("key", "start", (F.col("start") + LENGTH).alias("end")))
+        windows = _with_contexts(whole, listed.where(F.col("suffixes") > most_suffixes)).mapInArrow(_windows, _AROUND)
+        again = windows.groupBy("string").count().where("count > 1").select("string")
+        start = (F.col("pos") - F.col("left")).cast("long")
+        spans = spans.unionByName(windows.join(again, "string").select("key", start.alias("start"), (start + LENGTH).alias("end")))
     by_text = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return whole.join(by_text, "key", "left").select("doc_id", "key", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept_sha256 string")
