@@ -1,5 +1,6 @@
 """Laws of the generated schedules and of the candidate search."""
 
+import time
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -116,6 +117,16 @@ def test_pinned_orders_give_the_same_rate_from_fewer_candidates():
     assert plain > 0 and abs(weighted - plain) < 0.25 * plain
 
 
+def test_exact_search_tries_interchangeable_rounds_once():
+    # 15 teams have no rematches, so only the featured pairs tell their rounds apart
+    teams = [f"t{i:02d}" for i in range(15)]
+    rules = ss.LeagueRules(_league_frame(teams, marquee=[(teams[2 * i], teams[2 * i + 1]) for i in range(4)]), 14, 3, (1, 14))
+    games, _ = rules.draw(np.random.default_rng(4), 300, 1)
+    began = time.process_time()
+    found = [rules.order_of(g) is not None for g in games]
+    assert any(found) and not all(found) and time.process_time() - began < 20
+
+
 def _league_frame(teams, marquee=(), pins=()):
     rows = [{"league_id": "L", "chunk": 0, "kind": "team", "team_a": t, "team_b": None, "week": None} for t in teams]
     rows += [{"league_id": "L", "chunk": 0, "kind": "marquee", "team_a": a, "team_b": b, "week": None}

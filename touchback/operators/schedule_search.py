@@ -183,7 +183,8 @@ class LeagueRules:
         """A position for each round of one set of pairings that meets all rules, or None if no order does.
 
         Weeks are filled from the first on.  What can still follow depends only on the
-        rounds already used and the last few of them, so no such state is tried twice.
+        rounds already used and those that the last few of them keep out, so no such state
+        is tried twice.  Of rounds that the rules cannot tell apart, the first one goes first.
         """
         rounds, weeks = [{tuple(sorted(map(int, g))) for g in games[w]} for w in range(self.weeks)], self.weeks
         real = [{g for g in r if g[1] < self.n} for r in rounds]
@@ -197,13 +198,16 @@ class LeagueRules:
             met_by_all |= mask
         if not self.possible() or met_by_all != (1 << len(self.marquee)) - 1 or not all(fits):
             return None
+        kinds = [(clash[w], featured[w], tuple(f >> w & 1 for f in fits)) for w in range(weeks)]
+        alike = [sum(1 << v for v in range(w) if kinds[v] == kinds[w]) for w in range(weeks)]
         dead: set[tuple[int, tuple[int, ...]]] = set()
 
         def fill(used: int, last: tuple[int, ...], met: int, order: list[int]) -> list[int] | None:
             week = len(order)
             if week == weeks:
                 return order
-            if (used, last) in dead:
+            state = used, tuple(clash[w] & ~used for w in last)
+            if state in dead:
                 return None
             free = fits[week] & ~used
             for w in last:
@@ -211,12 +215,14 @@ class LeagueRules:
             while free:
                 w = (free & -free).bit_length() - 1
                 free &= free - 1
+                if alike[w] & ~used:
+                    continue
                 new = featured[w] & ~met
                 if new & (new - 1) or (new and week + 1 in self.banned):
                     continue  # two featured pairs would first meet in one week, or one in a banned week
                 if found := fill(used | 1 << w, (*last, w)[-self.rapid_rate:] if self.rapid_rate else (), met | new, [*order, w]):
                     return found
-            dead.add((used, last))
+            dead.add(state)
             return None
 
         order = fill(0, (), 0, [])
