@@ -117,6 +117,18 @@ def test_pinned_orders_give_the_same_rate_from_fewer_candidates():
     assert plain > 0 and abs(weighted - plain) < 0.25 * plain
 
 
+def test_orders_drawn_by_the_rules_give_the_rate_of_plain_draws_from_far_fewer():
+    teams = [f"t{i:02d}" for i in range(14)]
+    frame = _league_frame(teams, marquee=[("t00", "t01"), ("t02", "t03"), ("t04", "t05")])
+    rules = ss.LeagueRules(frame, 14, 3, (1, 14))
+    plain = (rules.evaluate(*rules.draw(np.random.default_rng(1), 8000, 30)) == ss.PASS).mean()
+    shares, bound = rules.passing_shares(np.random.default_rng(2), *rules.draw(np.random.default_rng(3), 8000, 30))
+    assert plain > 0.01 and abs(shares.mean() - plain) < 0.06 * plain and bound.max() <= 1
+    # every tenth of a per cent of plain orders passes here; a few thousand guided ones are enough
+    rare = ss._rate_chunk(_league_frame(teams[:12]), 1, 8, 30, 14, 3, (1, 14), 48000, 3.5).iloc[0]
+    assert 0 < rare["passed"] / rare["candidates"] < 0.003 and rare["candidates"] < 6000
+
+
 def test_exact_search_tries_interchangeable_rounds_once():
     # 15 teams have no rematches, so only the featured pairs tell their rounds apart
     teams = [f"t{i:02d}" for i in range(15)]

@@ -34,6 +34,8 @@ SEARCH_CHUNKS = 2
 PAIRINGS_PER_CHUNK = 5
 RATE_CHUNKS = 8
 BATCH_PAIRINGS = 200
+RATE_PAIRINGS = 50
+SEARCH_TASKS = 400
 
 # first rule failed, in check order
 MARQUEE, PIN, GAP, PASS = 0, 1, 2, 3
@@ -121,9 +123,10 @@ class LeagueRules:
         games, position = self.draw(rng, pairings, orders)
         by_week = {week: [pair for pair, pinned in self.pins if pinned == week] for _, week in self.pins}
         shares = np.ones(pairings)
+        codes = self.codes(games)
+        holds = [np.logical_and.reduce([self.meets(codes, pair) for pair in pairs]) for pairs in by_week.values()]
         for p in range(pairings if by_week else 0):
-            rounds = [{tuple(sorted(map(int, g))) for g in games[p, w]} for w in range(self.weeks)]
-            fits = [[w for w, r in enumerate(rounds) if r.issuperset(pairs)] for pairs in by_week.values()]
+            fits = [np.flatnonzero(h[p]).tolist() for h in holds]
             ways = np.array([way for way in product(*fits) if len(set(way)) == len(way)]).reshape(-1, len(fits))
             shares[p] = len(ways) / perm(self.weeks, len(fits))
             if not len(ways):
@@ -136,22 +139,87 @@ class LeagueRules:
                 position[p, every, own] = week
         return games, position, shares
 
+    def codes(self, games: np.ndarray) -> np.ndarray:
+        """One number per pair of teams for every game (P, W, m/2); -1 marks a bye."""
+        low, high = games.min(axis=-1), games.max(axis=-1)
+        return np.where(high == self.n, -1, low * (self.n + 1) + high)
+
+    def meets(self, codes: np.ndarray, pair: tuple[int, int]) -> np.ndarray:
+        """Whether a pair plays in each round (P, W)."""
+        return (codes == pair[0] * (self.n + 1) + pair[1]).any(axis=-1)
+
+    def clashes(self, codes: np.ndarray) -> np.ndarray:
+        """Whether two different rounds share a game (P, W, W)."""
+        found = np.zeros((len(codes), self.weeks, self.weeks), dtype=bool)
+        cycle = max(self.m - 1, 1)
+        for start in range(cycle, self.weeks, cycle):  # every pair meets once in a cycle
+            before, after = codes[:, :start, None, :, None], codes[:, None, start:start + cycle, None, :]
+            found[:, :start, start:start + cycle] = ((before == after) & (before >= 0)).any(axis=(-1, -2))
+        return found | found.transpose(0, 2, 1)
+
+    def passing_shares(self, rng: np.random.Generator, games: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per set of pairings, an unbiased estimate of the share of week orders that pass, and a bound on it (P).
+
+        ``position`` holds orders that meet the pins.  Their other weeks are drawn anew from
+        the first on, each among the rounds that still keep all rules, and an order counts
+        by the share of rounds it could choose from.  So no draw is spent on orders that
+        break a rule early, however rare valid ones are.  Orders valid up to half-way
+        give the bound.
+        """
+        pairings, orders, weeks = position.shape
+        codes, bits = self.codes(games), 1 << np.arange(weeks)
+        clash = (self.clashes(codes) * bits).sum(axis=-1)
+        featured = [(self.meets(codes, pair) * bits).sum(axis=-1) for pair in self.marquee]
+        pinned = {week for _, week in self.pins}
+        owner = np.repeat(np.arange(pairings), orders)
+        at = np.argsort(position, axis=-1).reshape(-1, weeks)  # the round of each week; those of later, open weeks do not count
+        left = np.full(len(owner), (1 << weeks) - 1)
+        for week in pinned:
+            left &= ~bits[at[:, week - 1]]
+        weight, used, open_weeks = np.ones(len(owner)), np.zeros_like(left), weeks - len(pinned)
+        bound = np.ones(pairings)
+
+        def mean(values: np.ndarray) -> np.ndarray:
+            return np.bincount(owner, values, pairings) / orders
+
+        for week in range(1, weeks + 1):
+            allowed = bits[at[:, week - 1]] if week in pinned else left.copy()
+            for near in range(max(1, week - self.rapid_rate), min(weeks, week + self.rapid_rate) + 1):
+                if near < week or (near > week and near in pinned):
+                    allowed &= ~clash[owner, at[:, near - 1]]
+            first, several = np.zeros_like(left), np.zeros_like(left)
+            for rounds in featured:
+                unmet = np.where(used & rounds[owner], 0, rounds[owner])
+                several |= first & unmet
+                first |= unmet
+            allowed &= ~(first if week in self.banned else several)
+            alive = allowed != 0
+            owner, at, left, weight, used, allowed = (x[alive] for x in (owner, at, left, weight, used, allowed))
+            if week not in pinned:
+                ways = ((allowed[:, None] & bits) != 0).cumsum(axis=-1)
+                drawn = (ways > (rng.random(len(ways)) * ways[:, -1]).astype(int)[:, None]).argmax(axis=-1)
+                at[:, week - 1] = drawn
+                left &= ~bits[drawn]
+                weight *= ways[:, -1] / open_weeks
+                open_weeks -= 1
+            used |= bits[at[:, week - 1]]
+            if week == weeks // 2:
+                bound = mean(weight)
+        met = np.logical_and.reduce([rounds != 0 for rounds in featured]) if featured else 1.0
+        return mean(weight) * met, bound
+
     def evaluate(self, games: np.ndarray, position: np.ndarray) -> np.ndarray:
         """First rule failed (or PASS) per candidate, shape (P, O)."""
-        n, weeks = self.n, self.weeks
-        low = games.min(axis=-1)
-        high = games.max(axis=-1)
-        code = np.where(high == n, -1, low * (n + 1) + high)  # (P, W, h); -1 marks a bye
+        weeks = self.weeks
+        code = self.codes(games)
         shape = position.shape[:2]
         result = np.full(shape, PASS, dtype=np.int8)
 
         def meets(x, y):
-            return (code == x * (n + 1) + y).any(axis=-1)  # (P, W)
+            return self.meets(code, (x, y))
 
         # rematch gap: weeks sharing a pairing must be more than rapid_rate apart
-        same = (code[:, :, None, :, None] == code[:, None, :, None, :]) & (code[:, :, None, :, None] >= 0)
-        conflict = same.any(axis=(-1, -2))
-        conflict &= ~np.eye(weeks, dtype=bool)[None]
+        conflict = self.clashes(code)
         dist = np.abs(position[:, :, :, None] - position[:, :, None, :])
         gap_fail = ((dist <= self.rapid_rate) & conflict[:, None]).any(axis=(-1, -2))
         result[gap_fail] = GAP
@@ -279,10 +347,11 @@ def _accurate(total: float, squares: float, pairings: int, chunks: int, z: float
 
     The week orders of one pairing share its fate, so the error follows the spread
     between pairings.  One more pairing with a fifth of its orders passing, of the
-    ``most`` that can, is assumed, so that a sample without passes does not look certain.
+    ``most`` that can, is assumed, so that a sample without passes does not look certain,
+    and one more without any, so that neither does a sample of equal shares.
     """
     p = total / pairings
-    spread = max((squares + 0.04 * most * most) / pairings - p * p, 0.0)
+    spread = max((squares + 0.04 * most * most) / pairings - p * p, 0.0) + p * p / pairings
     return z * np.sqrt(spread / (pairings * chunks)) <= max(0.05 * p, 0.0005)
 
 
@@ -294,9 +363,10 @@ def _rate_chunk(pdf: pd.DataFrame, seed: int, chunks: int, orders: int, weeks: i
     passed = squares = most = 0.0
     rng = _generator(seed + 7919, league_id, chunk)
     while rules.possible():
-        games, position, pinned = rules.draw_pinned(rng, BATCH_PAIRINGS, orders)
-        shares = (rules.evaluate(games, position) == PASS).mean(axis=1) * pinned
-        drawn, pairings, most = drawn + BATCH_PAIRINGS * orders, pairings + BATCH_PAIRINGS, max(most, float(pinned.max()))
+        games, position, pinned = rules.draw_pinned(rng, RATE_PAIRINGS, orders)
+        shares, bound = rules.passing_shares(rng, games, position)
+        shares, most = shares * pinned, max(most, float((bound * pinned).max()))
+        drawn, pairings = drawn + RATE_PAIRINGS * orders, pairings + RATE_PAIRINGS
         passed, squares = passed + float(shares.sum()) * orders, squares + float((shares ** 2).sum())
         if drawn * chunks >= min_candidates * most and _accurate(passed / orders, squares, pairings, chunks, z, most):
             break
@@ -314,10 +384,10 @@ def _search_input(schedule_teams: DataFrame, schedule_rules: DataFrame, chunks:
         .select("league_id", F.col("rule").alias("kind"), "team_a", "team_b", "week")
     )
     spread = items.withColumn("chunk", F.explode(F.sequence(F.lit(first), F.lit(first + chunks - 1))))
-    # The input is tiny but each group is CPU-heavy: a partition per group keeps adaptive
-    # execution from coalescing them, however few executors there are at the start.
+    # The input is tiny but its groups are CPU-heavy: a fixed number of partitions keeps adaptive
+    # execution from coalescing them.  Beyond some hundreds, starting tasks would cost more than the groups.
     groups = teams.select("league_id").distinct().count() * chunks
-    return spread.repartition(max(1, min(groups, 10_000)), "league_id", "chunk")
+    return spread.repartition(max(1, min(groups, SEARCH_TASKS)), "league_id", "chunk")
 
 
 def search_chunks(schedule_teams: DataFrame, schedule_rules: DataFrame, seed: int = DEFAULT_SEED,
@@ -367,8 +437,8 @@ def schedule_pass_rate(schedule_teams: DataFrame, schedule_rules: DataFrame, see
                        banned: tuple[int, ...] | None = None, min_candidates: int = 48000, z: float = 3.5) -> DataFrame:
     """Monte Carlo estimate of each league's probability that one candidate passes.
 
-    Only week orders that meet the pins are drawn, and they count by their share of
-    all orders, which is known exactly.  Each chunk keeps drawing until the league's
+    Week orders are drawn among those that keep the rules, and each counts by the
+    share of all orders that it stands for (see ``LeagueRules.passing_shares``).  Each chunk keeps drawing until the league's
     combined sample is large enough for the estimate to be within max(5% of p, 0.0005)
     at ``z`` standard errors, based on its own running estimate.  Leagues whose rules
     can never hold report 0 without a draw.
