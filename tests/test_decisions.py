@@ -49,6 +49,14 @@ def test_ratings_match_a_plain_loop(spark, roots):
     assert {u: r for u, (_, r) in found.items()} == pytest.approx(rating)
 
 
+def test_ratings_are_never_broadcast(spark, capsys):
+    known = spark.createDataFrame([("a", 0, 1500.0), ("b", 0, 1500.0)], "user_id string, games long, rating double")
+    after = ratings._after(known, spark.createDataFrame([("a", "b", 1.0)], "user string, opponent string, share double"))
+    assert {r.user_id: (r.games, r.rating) for r in after.collect()} == {"a": (1, 1516.0), "b": (1, 1484.0)}
+    after.explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
+
 def test_forecasts_beat_the_mean_and_use_no_later_score(spark, roots):
     t = LeagueTables.at(spark, roots["sf0.01"])
     state = t.state.first()

@@ -10,6 +10,22 @@ from touchback.session import checkpoint_root, fresh_location
 START, STEP, SPREAD = 1500.0, 32.0, 400.0
 
 
+def _after(ratings: DataFrame, games: DataFrame) -> DataFrame:
+    """Everyone's games and rating after the ``games`` of one week.
+
+    Ratings are joined by shuffling both sides: a broadcast would send all managers
+    through the driver twice a week.
+    """
+    own, other = (ratings.select(F.col("user_id").alias(who), F.col("rating").alias(f"{who}_rating")).hint("merge") for who in ("user", "opponent"))
+    rated = games.join(own, "user").join(other, "opponent")
+    expected = 1 / (1 + F.pow(F.lit(10.0), (F.col("opponent_rating") - F.col("user_rating")) / SPREAD))
+    change = STEP * (F.col("share") - expected)
+    one = F.lit(1).cast("long").alias("games")
+    changes = rated.select(F.inline(F.array(F.struct(F.col("user").alias("user_id"), one, change.alias("rating")),
+                                            F.struct(F.col("opponent").alias("user_id"), one, (-change).alias("rating")))))
+    return ratings.unionByName(changes).groupBy("user_id").agg(F.sum("games").alias("games"), F.sum("rating").alias("rating"))
+
+
 def manager_ratings(matchup_rows: DataFrame) -> DataFrame:
     """Every manager's Elo rating after all games, so that a win over a strong opponent counts for more.
 
@@ -40,13 +56,6 @@ def manager_ratings(matchup_rows: DataFrame) -> DataFrame:
 
     ratings = written(ratings, "start")
     for season, week in sorted(tuple(r) for r in games.select("season", "week").distinct().collect()):
-        own, other = (ratings.select(F.col("user_id").alias(who), F.col("rating").alias(f"{who}_rating")) for who in ("user", "opponent"))
-        rated = games.where((F.col("season") == season) & (F.col("week") == week)).join(own, "user").join(other, "opponent")
-        expected = 1 / (1 + F.pow(F.lit(10.0), (F.col("opponent_rating") - F.col("user_rating")) / SPREAD))
-        change = STEP * (F.col("share") - expected)
-        one = F.lit(1).cast("long").alias("games")
-        changes = rated.select(F.inline(F.array(F.struct(F.col("user").alias("user_id"), one, change.alias("rating")),
-                                                F.struct(F.col("opponent").alias("user_id"), one, (-change).alias("rating")))))
-        ratings = written(ratings.unionByName(changes).groupBy("user_id").agg(
-            F.sum("games").alias("games"), F.sum("rating").alias("rating")), f"after-{season}-{week}")
+        week_games = games.where((F.col("season") == season) & (F.col("week") == week))
+        ratings = written(_after(ratings, week_games), f"after-{season}-{week}")
     return ratings
