@@ -110,3 +110,13 @@ def test_a_dominant_league_is_written_in_several_files(spark):
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
     files = [f for f in warehouse.read("rows").inputFiles() if "league_id=large" in f]
     assert len(files) > 1 and warehouse.read("rows").count() == 400_000
+
+
+def test_a_small_table_with_many_leagues_is_written_by_several_tasks(spark):
+    rows = spark.range(300).selectExpr("cast(id AS STRING) AS league_id", "id AS value")
+    warehouse = Warehouse.fresh(spark)
+    warehouse.replace_partitions("rows", rows, rows.select("league_id"))
+    writers = {f.rsplit("/part-", 1)[1][:5] for f in warehouse.read("rows").inputFiles()}
+    assert len(writers) > 1 and warehouse.read("rows").count() == 300
+    counts = warehouse.count_partitions(["rows"])
+    assert counts.where("table_name = 'rows' and rows = 1").count() == counts.count() == 300
