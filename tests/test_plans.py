@@ -30,3 +30,13 @@ def test_player_arrays_are_summed_before_any_shuffle(spark, roots):
         nodes = job(spark, roots["sf0.001"])._jdf.queryExecution().explainString(mode).split("\n\n")
         exchanges = [n for n in nodes if ") Exchange" in n.split("\n")[0] or ") Exchange" in n[:40]]
         assert exchanges and not any("players_points" in n or "starters#" in n for n in exchanges)
+
+
+def test_whole_lineups_are_shuffled_once(spark, roots):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.read_lineups(spark, roots["sf0.001"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 2  # the lineups, and the last fetch of every week

@@ -153,10 +153,14 @@ def land_bodies(bodies: DataFrame, name: str, append: Callable[[str, DataFrame],
 
     ``append`` writes a frame to a table of that name.  Broken bodies are written first,
     so none is lost if landing stops in between; landing again repeats rows, which
-    readers take once.
+    readers take once.  Both writes use the same persisted bodies, which are read once.
     """
-    append("quarantine", broken_bodies(bodies, name))
-    append(name, payload_rows(bodies, name))
+    bodies = bodies.persist()
+    try:
+        append("quarantine", broken_bodies(bodies, name))
+        append(name, payload_rows(bodies, name))
+    finally:
+        bodies.unpersist()
 
 
 def land_payloads(spark: SparkSession, json_root: str, landed_root: str) -> DataFrame:
