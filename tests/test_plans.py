@@ -1,6 +1,10 @@
 """Physical-plan properties that matter at scale."""
 
+from pyspark.sql import functions as F
+
+from touchback.operators import decisions
 from touchback.plans import jobs, reports
+from touchback.plans.league import LeagueTables
 
 
 def _plan(df) -> str:
@@ -40,3 +44,10 @@ def test_whole_lineups_are_shuffled_once(spark, roots):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("Exchange hashpartitioning") == 2  # the lineups, and the last fetch of every week
+
+
+def test_weekly_bests_are_built_once(spark, roots):
+    t = LeagueTables.at(spark, roots["sf0.001"])
+    results = t.results.withColumn("points", F.col("points") + F.lit(12345).cast("decimal(10,2)"))  # a number to find in the plan
+    outcomes = spark.createDataFrame([], "league_id string, week int, roster_id_root int, result string, points_challenger decimal(12,2)")
+    assert _plan(decisions.best_lineups(results, t.players, outcomes)).count("12345") == 1

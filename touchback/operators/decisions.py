@@ -33,15 +33,15 @@ def best_lineups(results: DataFrame, players: DataFrame, outcomes: DataFrame) ->
     Missing points count as 0; players without a known position can only replace each other.
     """
     team = ["league_id", "roster_id"]
-    weeks = _weekly_best(results, players)
-    losses = outcomes.where("result = 'loss'").select("league_id", "week", F.col("roster_id_root").alias("roster_id"), "points_challenger")
-    winnable = losses.join(weeks.select(*_TEAM_WEEK, "best"), list(_TEAM_WEEK)).where("points_challenger < best").groupBy(*team).agg(
-        F.count(F.lit(1)).alias("winnable_losses"))
-    seasons = weeks.groupBy(*team).agg(
+    # a team's losses of one week are few, so they join its week as one row and the weeks are built only once
+    losses = outcomes.where("result = 'loss'").groupBy("league_id", "week", F.col("roster_id_root").alias("roster_id")).agg(
+        F.collect_list("points_challenger").alias("lost_to"))
+    weeks = _weekly_best(results, players).join(losses, list(_TEAM_WEEK), "left")
+    winnable = F.size(F.filter(F.coalesce("lost_to", F.array()), lambda points: points < F.col("best")))
+    return weeks.groupBy(*team).agg(
         F.first("season").alias("season"), F.first("user_id").alias("user_id"), F.sum("actual").cast(TOTAL_POINTS).alias("points"),
-        F.sum("best").cast(TOTAL_POINTS).alias("best_points"), F.count_if((F.col("started") > 0) & (F.col("actual") == F.col("best"))).alias("perfect_weeks"))
-    return seasons.join(winnable, team, "left").select(
-        *team, "season", "user_id", "points", "best_points", "perfect_weeks", F.coalesce("winnable_losses", F.lit(0)).alias("winnable_losses"))
+        F.sum("best").cast(TOTAL_POINTS).alias("best_points"), F.count_if((F.col("started") > 0) & (F.col("actual") == F.col("best"))).alias("perfect_weeks"),
+        F.sum(winnable).alias("winnable_losses"))
 
 
 def trade_balance(legs: DataFrame, results: DataFrame) -> DataFrame:
