@@ -33,17 +33,20 @@ def player_forecast(lineups: DataFrame, leagues: DataFrame, state: DataFrame, re
     targets = now.select("target_season", "current", F.explode(F.array(F.col("current") - 1, F.col("current"))).alias("target_week"))
     known = _expected(results, players, targets)
     places = known.groupBy("target_week", "position").agg(F.sum("total").alias("place_total"), F.sum("weeks").alias("place_weeks"))
-    overall = places.groupBy("target_week").agg((F.sum("place_total") / F.sum("place_weeks")).alias("overall"))
-    usual = places.where("position is not null").select("target_week", "position", (F.col("place_total") / F.col("place_weeks")).alias("usual"))
+    # positions are few, so those of a target week fit in one row
+    usual = places.groupBy("target_week").agg(
+        (F.sum("place_total") / F.sum("place_weeks")).alias("overall"),
+        F.map_from_entries(F.collect_list(F.when(F.col("position").isNotNull(), F.struct(
+            "position", F.col("place_total") / F.col("place_weeks"))))).alias("usual"))
 
     weeks = leagues.select("league_id", F.col("season").alias("target_season")).join(F.broadcast(targets), "target_season")
     entries = lineups.withColumnRenamed("week", "target_week").join(weeks, ["league_id", "target_week"]).select(
         "league_id", "target_week", "current", "roster_id", F.inline("players_points"))
-    prior = F.coalesce("usual", "overall", F.lit(0.0))
+    prior = F.coalesce(F.col("usual")[F.col("position")], "overall", F.lit(0.0))
     own = F.coalesce("total", F.lit(0.0)) + PRIOR_WEEKS * prior
     return entries.join(known.drop("position"), ["target_week", "player_id"], "left").join(
         players.select("player_id", "position"), "player_id", "left").join(
-        usual, ["target_week", "position"], "left").join(overall, "target_week", "left").select(
+        usual, "target_week", "left").select(
         "league_id", F.col("target_week").alias("week"), "roster_id", "player_id",
         F.when(F.col("target_week") < F.col("current"), F.col("points")).alias("points"),
         (own / (F.coalesce("weeks", F.lit(0)) + PRIOR_WEEKS)).alias("forecast"))
