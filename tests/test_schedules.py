@@ -249,3 +249,10 @@ def test_schedule_maker_reports_every_request(spark, roots):
     teams = {r.league_id for r in jobs.canonical_schedule(spark, roots["sf0.001"]).select("league_id").collect()}
     assert {r.league_id for r in out} == teams
     assert all(r.tried > 0 for r in out)
+
+
+def test_a_search_ends_with_the_chunk_that_passes(spark):
+    teams = spark.createDataFrame([("L", f"team {i}") for i in range(10)], "league_id string, team string")
+    rules = spark.createDataFrame([], "league_id string, rule string, team_a string, team_b string, week int")
+    found = ss.search_chunks(teams, rules, chunks=50, pairings=20).collect()
+    assert [r.passed for r in found] == [0] * (len(found) - 1) + [1] and len(found) < 50

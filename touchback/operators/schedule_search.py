@@ -5,11 +5,11 @@ seating) whose weeks are then put in a random order; every set of pairings
 is tried under a number of week orders.  Valid candidates are rare (often a
 few per hundred thousand), so where no random order passes, an exact search
 over the week orders says whether the pairings allow one, and finds it.
-The budget is split into independent chunks: Spark groups the work by
-(league, chunk) and each group evaluates a batch of candidates at once with
-array arithmetic.  Each group draws from its own generator, seeded by
-(seed, league, chunk), so results do not depend on how the groups are
-scheduled or partitioned.
+The budget is split into independent chunks, each of which evaluates a batch of
+candidates at once with array arithmetic.  Spark groups the search by league, whose
+chunks run until one passes, and the pass rate by (league, chunk).  Each chunk
+draws from its own generator, seeded by (seed, league, chunk), so results do not
+depend on how the groups are scheduled or partitioned.
 
 A chunk ends at its first pass.  The chunk summaries are then combined in Spark:
 the first chunk holding a pass gives the kept schedule, and candidates before it
@@ -387,22 +387,26 @@ def _search_input(schedule_teams: DataFrame, schedule_rules: DataFrame, chunks:
     # The input is tiny but its groups are CPU-heavy: a fixed number of partitions keeps adaptive
     # execution from coalescing them.  Beyond some hundreds, starting tasks would cost more than the groups.
     groups = teams.select("league_id").distinct().count() * chunks
-    return spread.repartition(max(1, min(groups, SEARCH_TASKS)), "league_id", "chunk")
+    keys = ["league_id", "chunk"] if chunks > 1 else ["league_id"]
+    return spread.repartition(max(1, min(groups, SEARCH_TASKS)), *keys)
 
 
 def search_chunks(schedule_teams: DataFrame, schedule_rules: DataFrame, seed: int = DEFAULT_SEED,
                   chunks: int = SEARCH_CHUNKS, pairings: int = PAIRINGS_PER_CHUNK,
                   orders: int = ORDERS_PER_PAIRING, weeks: int = SEASON_WEEKS,
                   rapid_rate: int = RAPID_RATE, banned: tuple[int, ...] | None = None, first: int = 0) -> DataFrame:
-    """Per (league, chunk): rejection counts, the first pass and its games; chunks are numbered from ``first``."""
+    """Per league and chunk, up to its first pass: rejection counts, the pass and its games; chunks are numbered from ``first``."""
     banned = banned or (1, weeks)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _search_chunk(pdf, seed, pairings, orders, weeks, rapid_rate, banned)
-
-    return _search_input(schedule_teams, schedule_rules, chunks, first).groupBy("league_id", "chunk").applyInPandas(
-        run, CHUNK_SCHEMA
-    )
+        tried = []
+        for chunk in range(first, first + chunks):
+            tried.append(_search_chunk(pdf.assign(chunk=chunk), seed, pairings, orders, weeks, rapid_rate, banned))
+            if tried[-1]["passed"].any():
+                break  # later chunks would count for nothing
+        return pd.concat(tried)
+
+    return _search_input(schedule_teams, schedule_rules, 1, first).groupBy("league_id").applyInPandas(run, CHUNK_SCHEMA)
 
 
 def rejection_counts(chunks: DataFrame) -> DataFrame:
