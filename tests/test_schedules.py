@@ -139,6 +139,32 @@ def test_exact_search_tries_interchangeable_rounds_once():
     assert any(found) and not all(found) and time.process_time() - began < 20
 
 
+def test_a_long_exact_search_makes_way_for_those_of_other_pairings(monkeypatch):
+    # twelve teams hardly ever pass by chance, so every pairing is searched
+    frame = _league_frame([f"t{i:02d}" for i in range(12)], marquee=[("t00", "t01"), ("t02", "t03")])
+    search, first, given = ss.LeagueRules.order_of, [], []
+
+    def slow_at_first(rules, games, patience=None):
+        first.append(games.tolist())
+        if first[-1] != first[0]:
+            return search(rules, games, patience)
+        given.append(patience)
+        if patience is None or patience < 1_000_000:
+            raise ss.Unsettled
+        return None
+
+    monkeypatch.setattr(ss.LeagueRules, "order_of", slow_at_first)
+    out = ss._search_chunk(frame, 1, 5, 2, 14, 3, (1, 14)).iloc[0]
+    assert out["passed"] == 1 and max(given) < 1_000_000
+
+
+@pytest.mark.parametrize("n", [4, 6])
+def test_growing_patience_settles_every_search(n):
+    rules = ss.LeagueRules(_league_frame([f"t{i}" for i in range(n)], marquee=[("t0", "t1"), ("t2", "t3")]), 7, 2, (1, 7))
+    games, _ = rules.draw(np.random.default_rng(n), 25, 1)
+    assert [ss._first_order(rules, [g], 1) is not None for g in games] == [rules.order_of(g) is not None for g in games]
+
+
 def _league_frame(teams, marquee=(), pins=()):
     rows = [{"league_id": "L", "chunk": 0, "kind": "team", "team_a": t, "team_b": None, "week": None} for t in teams]
     rows += [{"league_id": "L", "chunk": 0, "kind": "marquee", "team_a": a, "team_b": b, "week": None}

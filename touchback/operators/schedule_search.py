@@ -36,6 +36,8 @@ RATE_CHUNKS = 8
 BATCH_PAIRINGS = 200
 RATE_PAIRINGS = 50
 SEARCH_TASKS = 400
+#: Dead ends after which an exact search first makes way for those of other pairings.
+PATIENCE = 250
 
 # first rule failed, in check order
 MARQUEE, PIN, GAP, PASS = 0, 1, 2, 3
@@ -48,6 +50,10 @@ CHUNK_SCHEMA = (
 RATE_SCHEMA = "league_id STRING, chunk INT, candidates BIGINT, passed DOUBLE"
 
 
+class Unsettled(Exception):
+    """An exact search met more dead ends than it was given."""
+
+
 class LeagueRules:
     """One league's teams and rules, as team indices in name order."""
 
@@ -247,9 +253,11 @@ class LeagueRules:
             result[bad] = MARQUEE
         return result
 
-    def order_of(self, games: np.ndarray) -> np.ndarray | None:
+    def order_of(self, games: np.ndarray, patience: int | None = None) -> np.ndarray | None:
         """A position for each round of one set of pairings that meets all rules, or None if no order does.
 
+        Raises ``Unsettled`` after more than ``patience`` dead ends, if that is given.
+
         Weeks are filled from the first on.  What can still follow depends only on the
         rounds already used and those that the last few of them keep out, so no such state
         is tried twice.  Of rounds that the rules cannot tell apart, the first one goes first.
@@ -291,6 +299,8 @@ class LeagueRules:
                 if found := fill(used | 1 << w, (*last, w)[-self.rapid_rate:] if self.rapid_rate else (), met | new, [*order, w]):
                     return found
             dead.add(state)
+            if patience is not None and len(dead) > patience:
+                raise Unsettled
             return None
 
         order = fill(0, (), 0, [])
@@ -313,6 +323,24 @@ def _generator(seed: int, league_id: str, chunk: int) -> np.random.Generator:
     return np.random.default_rng([seed, zlib.crc32(league_id.encode("utf-8")), chunk])
 
 
+def _first_order(rules: LeagueRules, drawn: list[np.ndarray], patience: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """One of these sets of pairings with an order that meets all rules, or None if none has one.
+
+    A few searches take thousands of times as long as most.  So all get the same patience,
+    which grows until one finds an order or each has come to its end.
+    """
+    while drawn:
+        unsettled = []
+        for games in drawn:
+            try:
+                if (order := rules.order_of(games, patience)) is not None:
+                    return games, order
+            except Unsettled:
+                unsettled.append(games)
+        drawn, patience = unsettled, patience * 4
+    return None
+
+
 def _search_chunk(pdf: pd.DataFrame, seed: int, pairings: int, orders: int, weeks: int,
                   rapid_rate: int, banned: tuple[int, ...]) -> pd.DataFrame:
     league_id, chunk = str(pdf["league_id"].iloc[0]), int(pdf["chunk"].iloc[0])
@@ -324,16 +352,24 @@ def _search_chunk(pdf: pd.DataFrame, seed: int, pairings: int, orders: int, week
     while done < pairings and kept is None:
         batch = min(BATCH_PAIRINGS, pairings - done)
         games, position = rules.draw(rng, batch, orders)
+        unsettled = []
         for drawn, orders_of, outcome in zip(games, position, rules.evaluate(games, position), strict=True):
             hits = np.flatnonzero(outcome == PASS)
-            if hits.size:
-                outcome, kept = outcome[:hits[0] + 1], rules.games_rows(drawn, orders_of[hits[0]])
-            elif (order := rules.order_of(drawn)) is not None:
-                outcome, kept = np.append(outcome, PASS), rules.games_rows(drawn, order)
+            try:
+                if hits.size:
+                    outcome, kept = outcome[:hits[0] + 1], rules.games_rows(drawn, orders_of[hits[0]])
+                elif (order := rules.order_of(drawn, PATIENCE)) is not None:
+                    outcome, kept = np.append(outcome, PASS), rules.games_rows(drawn, order)
+            except Unsettled:
+                unsettled.append(drawn)
             counts += np.bincount(outcome, minlength=4)
             if kept:
-                first_pass = int(counts.sum()) - 1
                 break
+        if kept is None and (found := _first_order(rules, unsettled, PATIENCE * 4)):
+            counts[PASS] += 1
+            kept = rules.games_rows(*found)
+        if kept:
+            first_pass = int(counts.sum()) - 1
         done += batch
     return pd.DataFrame([{
         "league_id": league_id, "chunk": chunk, "tried": int(counts.sum()),
