@@ -51,3 +51,14 @@ def test_weekly_bests_are_built_once(spark, roots):
     results = t.results.withColumn("points", F.col("points") + F.lit(12345).cast("decimal(10,2)"))  # a number to find in the plan
     outcomes = spark.createDataFrame([], "league_id string, week int, roster_id_root int, result string, points_challenger decimal(12,2)")
     assert _plan(decisions.best_lineups(results, t.players, outcomes)).count("12345") == 1
+
+
+def test_team_scores_come_from_persisted_lineups_without_another_scan(spark, roots):
+    plain, loaded = (LeagueTables.at(spark, roots["sf0.001"]) for _ in range(2))
+    owned = loaded.owned_lineups.persist()
+    try:
+        plan = _plan(loaded.scores)  # the persisted table's own plan stands below its scan
+        assert plan.lstrip().split("InMemoryTableScan")[0].count("FileScan") == 0 and plan.count("InMemoryRelation") == 1
+        assert sorted(map(str, loaded.scores.collect())) == sorted(map(str, plain.scores.collect()))
+    finally:
+        owned.unpersist()
