@@ -59,9 +59,9 @@ def golden(spark, tmp_path_factory):
         "lineups": [(LEAGUE, week, r, m, s, None, _pp(pp), T0)
                     for week, rows in LINEUPS.items() for r, m, s, pp in rows],
         "transactions": [(LEAGUE, week, tid, typ, status, rids, None, None, _adds(adds), _adds(drops), meta,
-                          (bid, None, None), budget, T0, T0, T0)
+                          (bid, None, None), budget, T0, T0, T0, None)
                          for week, tid, typ, status, rids, adds, drops, meta, bid, budget in TRANSACTIONS],
-        "players": [("102", "Pat Example") + (None,) * 16, ("201", None) + (None,) * 16],
+        "players": [("102", "Pat Example") + (None,) * 17, ("201", None) + (None,) * 17],
     }
     for name, rows in tables.items():
         spark.createDataFrame(rows, LANDED[name]).write.parquet(f"{root}/{name}.parquet")
